@@ -134,19 +134,24 @@ def quarantine_rejected_rows(raw: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def dedupe_trades(clean: DataFrame, prefer: tuple[str, ...] = ("landed_at", "batch_file")) -> DataFrame:
+def dedupe_trades(clean: DataFrame, prefer: tuple[str, ...] = ("landed_at", "batch_file"),
+                  keep_origin: bool = False) -> DataFrame:
     """One row per trade key; among copies keep the first landed, then the smallest values.
 
     ``prefer`` names the columns that decide first (earliest wins) before
     price, marketplace and action; columns absent from the input are skipped.
+    With ``keep_origin`` the kept copy's ``prefer`` columns are returned too.
     The grouping combines copies map-side, so a trade repeated millions of
     times never reaches a single task in full.
     """
-    order = [c for c in prefer if c in clean.columns] + ["price", "marketplace", "action"]
+    first = [c for c in prefer if c in clean.columns]
+    order = first + ["price", "marketplace", "action"]
     pick = F.min(F.struct(*[F.col(c) for c in order])).alias("pick")
-    return clean.groupBy(*TRADE_KEY).agg(pick).select(
-        *[F.col(f"pick.{c}").alias(c) if c in ("price", "marketplace", "action") else F.col(c)
-          for c in TRADE_COLUMNS])
+    chosen = ("price", "marketplace", "action")
+    out = [F.col(f"pick.{c}").alias(c) if c in chosen else F.col(c) for c in TRADE_COLUMNS]
+    if keep_origin:
+        out += [F.col(f"pick.{c}").alias(c) for c in first]
+    return clean.groupBy(*TRADE_KEY).agg(pick).select(*out)
 
 
 def sales_from_raw(raw: DataFrame) -> DataFrame:
