@@ -123,14 +123,17 @@ def upsert_case_insensitive(dim: DataFrame, values: DataFrame, value_col: str, i
 
 
 def normalize_trades(sales: DataFrame, markets: DataFrame, actions: DataFrame,
-                     addresses: DataFrame) -> DataFrame:
-    """Replace market, action and buyer text with stored ids (null when not stored)."""
+                     addresses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Replace market, action and buyer text with stored ids (null when not stored).
+
+    ``keep`` columns (such as an assigned ``transaction_id``) pass through first.
+    """
     m = maybe_broadcast(markets.select(F.col("name").alias("marketplace"), F.col("id").alias("market_id")))
     a = maybe_broadcast(actions.select(F.col("name").alias("action"), F.col("id").alias("action_id")))
     b = addresses.select(F.col("address").alias("buyer"), F.col("id").alias("buyer_id"))
     return (sales.join(m, "marketplace", "left").join(a, "action", "left").join(b, "buyer", "left")
-            .select("transaction_hash", F.col("sold_at").alias("time"), "action_id", "buyer_id",
-                    "token_id", "price", "market_id"))
+            .select(*keep, "transaction_hash", F.col("sold_at").alias("time"), "action_id",
+                    "buyer_id", "token_id", "price", "market_id"))
 
 
 def sequence_trades(sales: DataFrame, start) -> DataFrame:

@@ -98,7 +98,7 @@ def append_trades_idempotent(spark: SparkSession, root: str) -> DataFrame:
     store = work_store(spark, root, "serving")
     keys = D.rebuild_trades_from_store(store.read("transactions"), store.read("markets"),
                                        store.read("actions"), store.read("addresses"))
-    missing = D.not_yet_stored(sales(spark, root), keys).checkpoint(eager=True)
+    missing = D.not_yet_stored(sales(spark, root), keys).select(*TRADE_COLUMNS).checkpoint(eager=True)
     append_trades(store, missing)
     return missing
 
