@@ -149,3 +149,73 @@ def address_roles(with_sellers: DataFrame) -> DataFrame:
         F.sum("s").cast("long").alias("sells"),
         F.sum("sv").alias("sell_volume_exact"),
     )
+
+
+def _shr(value, bits):
+    """``value >> bits`` for non-negative values, with ``bits`` a column."""
+    return (value / F.pow(F.lit(2), bits)).cast("long")
+
+
+def visible_predecessor(queries: DataFrame, events: DataFrame, query_rank: str, event_rank: str,
+                        payload: Sequence[str] = ("buyer",), key: str = "token_id",
+                        order: Sequence[str] = SALE_ORDER, time_col: str = "sold_at",
+                        out_col: str = "prev") -> DataFrame:
+    """For every query row, the last event of its key before it among events visible to it.
+
+    An event is visible to a query when ``event_rank <= query_rank`` (for
+    example: the event's file had landed by the time the query's file was
+    loaded). This answers "what did the history look like when this sale was
+    loaded" for many load steps at once, instead of replaying them one by one.
+
+    The rank condition is split into dyadic blocks: every event sits in one
+    block per level (``rank >> level``), and the prefix ``[0, query_rank]`` is
+    the union of at most one block per level. Within a (key, level, block)
+    partition the answer is a plain "last event before" window, run per hour
+    bucket with a carry-in from earlier buckets so that no key funnels into a
+    single task. The best answer over the query's blocks wins. Work is
+    O((events + queries) * log(max rank)); no pairs are formed.
+
+    ``queries`` must carry ``key``, the ``order`` columns and ``query_rank``;
+    ``out_col`` is a struct of ``payload`` (null when nothing is visible).
+    """
+    max_rank = events.agg(F.max(event_rank)).first()[0]
+    q_max = queries.agg(F.max(query_rank)).first()[0]
+    top = max(int(max_rank or 0), int(q_max or 0)) + 1
+    levels = max(1, top.bit_length())
+
+    o = F.struct(*[F.col(c).alias(c) for c in order])
+    ev = events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).select(
+        F.col(key), F.col(time_col).alias("_t"), o.alias("_o"),
+        F.struct(o.alias("o"), F.struct(*[F.col(c).alias(c) for c in payload]).alias("v")).alias("_ev"),
+        F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_qid"),
+        F.explode(F.transform(F.sequence(F.lit(0), F.lit(levels - 1)),
+                              lambda k: F.struct(k.alias("lvl"),
+                                                 _shr(F.col(event_rank).cast("long"), k).alias("blk"))))
+        .alias("_b"))
+    qs = queries.withColumn("_qid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    x = F.col(query_rank).cast("long") + 1
+    qrows = qs.select(
+        F.col(key), F.col(time_col).alias("_t"), o.alias("_o"),
+        F.lit(None).cast(ev.schema["_ev"].dataType).alias("_ev"), F.lit(0).alias("_kind"), "_qid",
+        F.explode(F.transform(
+            F.filter(F.sequence(F.lit(0), F.lit(levels - 1)), lambda k: _shr(x, k) % 2 == 1),
+            lambda k: F.struct(k.alias("lvl"), (_shr(x, k) - 1).alias("blk")))).alias("_b"))
+    both = (ev.unionByName(qrows)
+            .select(key, "_t", "_o", "_ev", "_kind", "_qid",
+                    F.col("_b.lvl").alias("_lvl"), F.col("_b.blk").alias("_blk"))
+            .withColumn(_BUCKET, hour_bucket(F.col("_t"))))
+    part = [key, "_lvl", "_blk"]
+    per_bucket = both.groupBy(*part, _BUCKET).agg(F.max("_ev").alias("_last"))
+    carry = per_bucket.select(
+        *part, _BUCKET,
+        F.last("_last", ignorenulls=True).over(
+            Window.partitionBy(*part).orderBy(_BUCKET)
+            .rowsBetween(Window.unboundedPreceding, -1)).alias(_CARRY))
+    before = (Window.partitionBy(*part, _BUCKET).orderBy("_o", "_kind")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    found = (both.join(carry, [*part, _BUCKET], "left")
+             .withColumn("_found", F.coalesce(F.last("_ev", ignorenulls=True).over(before), F.col(_CARRY)))
+             .where(F.col("_kind") == 0)
+             .groupBy("_qid").agg(F.max("_found").alias("_best")))
+    return (qs.join(found, "_qid", "left")
+            .withColumn(out_col, F.col("_best.v")).drop("_qid", "_best"))
