@@ -173,7 +173,7 @@ def read_raw_trades(spark: SparkSession, root: str) -> DataFrame:
     """Land every batch as headered CSV, then read all landed files back as text."""
     landing = new_work_dir(spark, "landing")
     land_batches(raw_trades(spark, root), landing)
-    return read_raw_batches(spark, landing)
+    return read_raw_batches(spark, landing).select("batch_file", *RAW_COLUMNS)
 
 
 READ_RAW_TRADES_SQL = """SELECT batch_file, nullif(transaction_hash, '') AS transaction_hash,

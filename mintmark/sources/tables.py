@@ -85,16 +85,27 @@ class TableStore:
         return found
 
     # -- reads and writes ---------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        """All current rows of a table; an absent table reads as empty."""
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """All current rows of a table; an absent table reads as empty.
+
+        ``schema`` (DDL) is needed only for tables outside the declared store.
+        """
         frames = [_conform(self.spark.read.parquet(p), name) for p in self._read_locations(name)]
         if not frames:
-            return self.spark.createDataFrame([], table_schema(name))
+            return self.spark.createDataFrame([], schema or table_schema(name))
         out = frames[0]
         for more in frames[1:]:
             out = out.unionByName(more)
         return out
 
+    def read_appended(self, name: str) -> DataFrame:
+        """Only the rows written under ``root`` (appended by jobs), not the snapshot's."""
+        gen = self._generation(name)
+        path = (f"{self.root}/{name}.g{gen}.parquet" if gen else f"{self.root}/{name}.parquet")
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], table_schema(name))
+        return _conform(self.spark.read.parquet(path), name)
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Append rows; ``partition_by`` columns lay out folders (e.g. a sale month)."""
         writer = df.write.mode("append")
