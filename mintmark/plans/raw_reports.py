@@ -260,7 +260,7 @@ def attach_sellers(spark: SparkSession, root: str) -> DataFrame:
 
 
 ATTACH_SELLERS_SQL = f"""WITH {_TIMELINE_CTE},
-s AS (SELECT *, lag(buyer) OVER (PARTITION BY token_id ORDER BY sold_at, transaction_hash, buyer NULLS FIRST) AS seller
+s AS (SELECT *, lag(buyer) OVER (PARTITION BY token_id ORDER BY sold_at, transaction_hash NULLS FIRST, buyer NULLS FIRST) AS seller
       FROM timeline WHERE token_id IS NOT NULL AND sold_at IS NOT NULL)
 SELECT b.*, s.seller FROM batch b LEFT JOIN s USING (token_id, sold_at, buyer, transaction_hash)"""
 
@@ -273,7 +273,7 @@ def seller_history_disagreement(spark: SparkSession, root: str) -> DataFrame:
 
 SELLER_HISTORY_DISAGREEMENT_SQL = f"""WITH {SALES_CTE},
 ev AS ({_EVENTS_SQL}),
-hs AS (SELECT *, lag(buyer) OVER (PARTITION BY token_id ORDER BY sold_at, transaction_hash, buyer NULLS FIRST) AS seller_history
+hs AS (SELECT *, lag(buyer) OVER (PARTITION BY token_id ORDER BY sold_at, transaction_hash NULLS FIRST, buyer NULLS FIRST) AS seller_history
        FROM ev WHERE token_id IS NOT NULL AND sold_at IS NOT NULL),
 cs AS (SELECT *, lag(buyer) OVER (PARTITION BY token_id ORDER BY sold_at, transaction_hash, buyer) AS seller_clean
        FROM sales)

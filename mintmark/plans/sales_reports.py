@@ -272,3 +272,14 @@ DEDUPE_TRADES_SQL = f"""WITH {SALES_CTE}
 SELECT {', '.join(TRADE_COLUMNS)} FROM sales"""
 
 
+
+
+TOP_BUYERS_REPORT_SQL = f"""SELECT interval, rank,
+       CASE WHEN length(address) <= 10 THEN address ELSE left(address, 6) || '...' || right(address, 4) END AS address_label,
+       format('{{:,}}', floor(total_volume)::BIGINT) || ' USD' AS volume_label, transaction_count
+FROM ({TOP_BUYERS_SQL})"""
+
+
+DAILY_MARKETPLACE_TOTALS_SQL = f"""WITH {SALES_CTE}
+SELECT sold_at::DATE AS sale_date, marketplace, count(*) AS sales, sum(price)::DOUBLE AS volume
+FROM sales GROUP BY 1, 2"""

@@ -8,6 +8,8 @@ rows they wrote or the table as it stands afterwards.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -309,3 +311,34 @@ def store_sales_summary(spark: SparkSession, root: str) -> DataFrame:
 
 STORE_SALES_SUMMARY_SQL = SALES_SUMMARY_SQL.replace(
     f"WITH {SALES_CTE},", f"WITH sales AS ({_STORE_TRADES_SQL}),", 1)
+
+
+def _audit_sql() -> str:
+    parts = []
+    for name, ddl in STORE_SCHEMAS.items():
+        cols = [c.strip().split(" ")[0] for c in re.split(r",(?![^(]*\))", ddl)]
+        for c in cols:
+            if (name, c) not in Q.NOT_NULL_EXEMPT:
+                parts.append(f"SELECT '{name}', 'not_null', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM {name}")
+        for t, c, limit in Q.MAX_LENGTHS:
+            if t == name:
+                parts.append(f"SELECT '{name}', 'max_length', '{c}', count(*) FILTER (WHERE length({c}) > {limit}) FROM {name}")
+        for t, c in Q.NON_NEGATIVE:
+            if t == name:
+                parts.append(f"SELECT '{name}', 'non_negative', '{c}', count(*) FILTER (WHERE {c} < 0) FROM {name}")
+        key = Q.COMPOSITE_KEYS.get(name, (cols[0],))
+        parts.append(f"SELECT '{name}', 'primary_key', '{','.join(key)}', coalesce(sum(n), 0) FROM "
+                     f"(SELECT count(*) AS n FROM {name} GROUP BY {', '.join(key)} HAVING count(*) > 1)")
+        if name in Q.UNIQUE_TABLES:
+            parts.append(f"SELECT '{name}', 'unique', '{cols[1]}', coalesce(sum(n), 0) FROM "
+                         f"(SELECT count(*) AS n FROM {name} GROUP BY {cols[1]} HAVING count(*) > 1)")
+    for table, column, target in Q.FOREIGN_KEYS:
+        pk = STORE_SCHEMAS[target].strip().split(" ")[0]
+        parts.append(f"SELECT '{table}', 'foreign_key', '{column}', count(*) FROM {table} "
+                     f"WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {pk} FROM {target})")
+    body = "\nUNION ALL ".join(parts)
+    return ("SELECT col0 AS table_name, col1 AS check_name, col2 AS column_list, col3::BIGINT AS violations "
+            f"FROM (SELECT * FROM ({body}) t(col0, col1, col2, col3))")
+
+
+AUDIT_STORE_CONSTRAINTS_SQL = _audit_sql()
