@@ -66,6 +66,11 @@ def within_intervals(df: DataFrame, intervals: Iterable[int] = ALL_INTERVALS,
     """
     codes = check_intervals(intervals)
     ts = F.col(time_col)
+    cutoffs = [interval_cutoff(code, as_of) for code in codes]
+    if all(c is not None for c in cutoffs):
+        # nothing older than the widest interval can qualify: a plain filter the
+        # optimizer pushes below aggregates and into the scan
+        df = df.where(ts >= ntz_literal(min(cutoffs)))
     member = [F.when(inside(ts, code, as_of), F.lit(code)) for code in codes]
     tagged = df.withColumn(out_col, F.explode(F.array_compact(F.array(*member))))
     return tagged.select(F.col(out_col).cast("int").alias(out_col),

@@ -16,25 +16,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mintmark.functions.parsing import strip_ws
 
 USD = "decimal(20,2)"
 
 # A cleaned dollar amount: digits, optionally a dot and one or two decimals.
-_AMOUNT = r"^[0-9]+(\.[0-9]{1,2})?$"
+_AMOUNT = r"^([0-9]+(?:\.[0-9]{1,2})?)$"
 # Texts of the original loads' exclusion, matched anywhere in the price.
 SUBSTRING_EXCLUSIONS = ("0 ETH", "0 WETH", "EDC")
 
 
-def usd_lenient(price: Column) -> Column:
-    """USD amount by the default rule, or null when the text has none."""
-    text = strip_ws(price)
+def usd_text(price: Column) -> Column:
+    """The USD amount of the default rule as plain text, '' when there is none.
+
+    Padding around the price changes neither the markers nor what lies
+    between them, so the text is read as it is.
+    """
     candidate = (
-        F.when(text.contains("($"), F.regexp_extract(text, r"\(\$([^)]*)\)", 1))
-        .when(text.contains("USD"), F.regexp_extract(text, r"[0-9,.]+", 0))
+        F.when(price.contains("($"), F.regexp_extract(price, r"\(\$([^)]*)\)", 1))
+        .when(price.contains("USD"), F.regexp_extract(price, r"[0-9,.]+", 0))
     )
-    amount = F.regexp_replace(candidate, ",", "")
-    return F.when(amount.rlike(_AMOUNT), amount.try_cast(USD))
+    amount = F.regexp_extract(F.replace(candidate, F.lit(","), F.lit("")), _AMOUNT, 1)
+    return F.coalesce(amount, F.lit(""))
+
+
+def usd_lenient(price: Column) -> Column:
+    """USD amount by the default rule, or null when the text has none."""
+    return F.nullif(usd_text(price), F.lit("")).try_cast(USD)
 
 
 def usd_strict(price: Column) -> Column:
@@ -54,12 +61,20 @@ def crypto_amount(price: Column) -> Column:
     return F.nullif(F.regexp_replace(number, ",", ""), F.lit("")).try_cast("decimal(38,18)")
 
 
-def excluded_default(price: Column, usd: Column) -> Column:
-    """Default exclusion: EDC trades, zero ETH/WETH amounts, zero USD."""
+# A zero amount: digits that are all zeros, with or without zero decimals.
+_ZERO = r"^0+(\.0*)?$"
+
+
+def excluded_default(price: Column, usd: Column | None = None) -> Column:
+    """Default exclusion: EDC trades, zero ETH/WETH amounts, zero USD.
+
+    Each test is a regular expression on the text, so the rule costs a few
+    scans of a short string and needs no parsed number.
+    """
+    crypto = F.regexp_extract(price, r"([0-9][0-9,]*(\.[0-9]+)?)\s*W?ETH", 1)
+    zero_usd = (usd == 0) if usd is not None else usd_text(price).rlike(_ZERO)
     return F.coalesce(
-        price.contains("EDC")
-        | F.coalesce(crypto_amount(price) == 0, F.lit(False))
-        | F.coalesce(usd == 0, F.lit(False)),
+        price.contains("EDC") | F.replace(crypto, F.lit(","), F.lit("")).rlike(_ZERO) | zero_usd,
         F.lit(False),
     )
 

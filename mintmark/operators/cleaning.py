@@ -18,6 +18,7 @@ from mintmark.functions.prices import (
     price_shape,
     usd_lenient,
     usd_strict,
+    usd_text,
 )
 from mintmark.schema import RAW_COLUMNS, TRADE_COLUMNS, TRADE_KEY
 
@@ -47,11 +48,10 @@ def standardize_trades(raw: DataFrame) -> DataFrame:
 def normalize_usd_prices(raw: DataFrame, price_col: str = "price") -> DataFrame:
     """``price_text``, its USD amount (lenient rule) and the default exclusion flag."""
     text = F.col(price_col)
-    usd = usd_lenient(text)
     return raw.select(
         text.alias("price_text"),
-        usd.alias("usd"),
-        excluded_default(text, usd).alias("excluded"),
+        usd_lenient(text).alias("usd"),
+        excluded_default(text).alias("excluded"),
     )
 
 
@@ -65,7 +65,7 @@ def _usd(text: Column, price_rule: str) -> Column:
 
 def _excluded(text: Column, usd: Column, zero_rule: str) -> Column:
     if zero_rule == "amount":
-        return excluded_default(text, usd)
+        return excluded_default(text)
     if zero_rule == "substring":
         return excluded_substring(text)
     raise ValueError(f"unknown zero_rule {zero_rule!r}")
@@ -118,13 +118,12 @@ def rejection_reason(raw: DataFrame) -> Column:
     for c in RAW_COLUMNS:
         missing = missing | F.col(c).isNull()
     text = F.col("price")
-    usd = usd_lenient(text)
     return (
         F.when(missing, "missing_value")
         .when(parse_sale_time(F.col("datetime_utc")).isNull(), "bad_time")
         .when(parse_token_id(F.col("token_id")).isNull(), "bad_token")
-        .when(excluded_default(text, usd), "excluded_price")
-        .when(usd.isNull(), "no_usd_price")
+        .when(excluded_default(text), "excluded_price")
+        .when(usd_text(text) == "", "no_usd_price")
     )
 
 
