@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mintmark.session import materialize
+
 _PID = "_pid"
 _LOCAL = "_local"
 
@@ -36,7 +38,7 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], out_col: str,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group] + [_as_col(c) for c in order]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    ranged = materialize(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
     # spark_partition_id and the per-partition counter are read in the same projection
     tagged = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))

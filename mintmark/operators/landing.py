@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mintmark.operators.dimensions import maybe_broadcast
 from mintmark.operators.cleaning import clean_trades, dedupe_trades, quarantine_rejected_rows
 from mintmark.schema import TRADE_COLUMNS
 from mintmark.sources.raw_batches import by_batch
@@ -23,7 +24,9 @@ def late_trades(raw: DataFrame) -> DataFrame:
     watermarks = per_landing.select(
         "landed_at", F.max("landed_max").over(earlier).alias("prior_watermark"))
     sales = dedupe_trades(clean, keep_origin=True)
-    joined = sales.join(watermarks, "landed_at", "inner")
+    # one row per landing run: small, and broadcasting it keeps a landing that
+    # holds a large share of all rows from landing in one task
+    joined = sales.join(maybe_broadcast(watermarks), "landed_at", "inner")
     return joined.where(F.col("sold_at") <= F.col("prior_watermark")).select(
         *TRADE_COLUMNS, "batch_file", "landed_at", "prior_watermark",
         F.floor(F.expr("timestampdiff(SECOND, sold_at, landed_at)") / F.lit(86400))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mintmark.functions.parsing import hour_bucket
 from mintmark.schema import SALE_ORDER, TRADE_COLUMNS, TRADE_KEY
+from mintmark.session import materialize
 
 _BUCKET = "_hour"
 _CARRY = "_carry_in"
@@ -98,8 +99,16 @@ def ownership_events(typed: DataFrame) -> DataFrame:
 
 
 def history_for_tokens(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Only the events of tokens traded in the batch (a semi join)."""
-    return history.join(batch.select("token_id").distinct(), "token_id", "left_semi")
+    """Only the events of tokens traded in the batch (a semi join).
+
+    The token set is bounded by the collection size; once its size is
+    checked it is broadcast, so a hot token's history is never shuffled to
+    one task for this filter.
+    """
+    from mintmark.operators.dimensions import maybe_broadcast
+
+    tokens = maybe_broadcast(batch.select("token_id").distinct())
+    return history.join(tokens, "token_id", "left_semi")
 
 
 def ownership_timeline(new_events: DataFrame, history: DataFrame) -> DataFrame:
@@ -192,7 +201,7 @@ def visible_predecessor(queries: DataFrame, events: DataFrame, query_rank: str,
                               lambda k: F.struct(k.alias("lvl"),
                                                  _shr(F.col(event_rank).cast("long"), k).alias("blk"))))
         .alias("_b"))
-    qs = queries.withColumn("_qid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    qs = materialize(queries.withColumn("_qid", F.monotonically_increasing_id()))
     x = F.col(query_rank).cast("long") + 1
     qrows = qs.select(
         F.col(key), F.col(time_col).alias("_t"), o.alias("_o"),

@@ -69,9 +69,11 @@ def audit_store_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         if table in tables and target in tables:
             ref = tables[target]
             pk = ref.select(F.col(ref.columns[0]).alias("_ref")).distinct()
-            orphans = (tables[table].select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull())
-                       .join(pk, "_ref", "left_anti"))
-            parts.append(orphans.agg(F.count(F.lit(1)).alias("v")).select(
+            # count rows per referenced value first (map-side), so a hot value is one row
+            used = (tables[table].where(F.col(column).isNotNull())
+                    .groupBy(F.col(column).alias("_ref")).agg(F.count(F.lit(1)).alias("_n")))
+            orphans = used.join(pk, "_ref", "left_anti")
+            parts.append(orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("v")).select(
                 F.inline(F.array(_check(table, "foreign_key", [column], F.col("v"))))))
     out = parts[0]
     for p in parts[1:]:

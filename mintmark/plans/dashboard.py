@@ -18,6 +18,7 @@ from mintmark.operators import analytics as A
 from mintmark.operators.ownership import previous_event
 from mintmark.plans.inputs import sales
 from mintmark.schema import DEFAULT_AS_OF, TRADE_COLUMNS
+from mintmark.session import materialize
 from mintmark.sources.tables import read_table
 from mintmark.sources.token_metadata import metadata_for_tokens, parse_token_metadata
 
@@ -45,9 +46,9 @@ def dashboard(sales_df: DataFrame, responses: DataFrame, interval: int = DEFAULT
     """All panels of the sales page for one interval as one long table."""
     check_intervals([interval])
     ivs = [interval]
-    with_prev = previous_event(sales_df, carry=["buyer", "price"]).select(
+    with_prev = materialize(previous_event(sales_df, carry=["buyer", "price"]).select(
         *TRADE_COLUMNS, F.col("prev.buyer").alias("seller"), F.col("prev.price").alias("previous_price")
-    ).checkpoint(eager=True)
+    ))
     base = with_prev.select(*TRADE_COLUMNS)
 
     summary = A.sales_summary(base, ivs, as_of)

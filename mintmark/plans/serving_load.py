@@ -20,7 +20,7 @@ from mintmark.operators.cleaning import clean_trades, dedupe_trades
 from mintmark.plans.inputs import raw_trades
 from mintmark.plans.oracle_sql import SALES_CTE
 from mintmark.schema import RAW_COLUMNS, TRADE_COLUMNS
-from mintmark.session import new_work_dir
+from mintmark.session import materialize, new_work_dir
 from mintmark.sources.raw_batches import write_raw_batch
 from mintmark.sources.tables import TableStore
 
@@ -34,18 +34,18 @@ def append_trades(store: TableStore, trades: DataFrame) -> DataFrame:
 
     Returns the appended ``transactions`` rows as written.
     """
-    trades = trades.select(*TRADE_COLUMNS).checkpoint(eager=True)
+    trades = materialize(trades.select(*TRADE_COLUMNS))
     for table, column, stored in NAME_TABLES:
         added, _ = D.upsert_dimension(store.read(table), trades.select(F.col(column).alias(stored)),
                                       stored, "id")
-        store.append(table, added.checkpoint(eager=True))
+        store.append(table, materialize(added))
     markets, actions, addresses = (store.read(t) for t, _, _ in NAME_TABLES)
     stored_keys = D.rebuild_trades_from_store(store.read("transactions"), markets, actions, addresses)
     fresh = D.not_yet_stored(trades, stored_keys)
     start = D.scalar_max(store.read("transactions"), "transaction_id") or 0
     numbered = D.sequence_trades(fresh, start)
     rows = D.normalize_trades(numbered, markets, actions, addresses, keep=("transaction_id",))
-    rows = rows.checkpoint(eager=True)
+    rows = materialize(rows)
     store.append("transactions", rows)
     return store.read("transactions").where(F.col("transaction_id") > F.lit(start))
 
@@ -59,7 +59,7 @@ def load_serving(spark: SparkSession, raw: DataFrame, store: TableStore, landing
         raw_new = raw.where(parse_sale_time(F.col("datetime_utc")) > cutoff)
     else:
         raw_new = raw
-    raw_new = raw_new.checkpoint(eager=True)
+    raw_new = materialize(raw_new)
     if write_raw_batch(raw_new.select(*RAW_COLUMNS), landing_root, run_at) is None:
         return spark.createDataFrame([], store.read("transactions").schema)
     batch = dedupe_trades(clean_trades(raw_new, keep=("batch_file", "landed_at")))

@@ -22,7 +22,7 @@ from mintmark.plans.inputs import sales
 from mintmark.plans.oracle_sql import INTERVALS_CTE, SALES_CTE, SELLERS_CTE
 from mintmark.plans.sales_reports import SALES_SUMMARY_SQL
 from mintmark.schema import TRADE_COLUMNS
-from mintmark.session import new_work_dir
+from mintmark.session import materialize, new_work_dir
 from mintmark.sources.tables import STORE_SCHEMAS, TableStore, read_table
 
 _TRADES = ", ".join(TRADE_COLUMNS)
@@ -100,7 +100,7 @@ def append_trades_idempotent(spark: SparkSession, root: str) -> DataFrame:
     store = work_store(spark, root, "serving")
     keys = D.rebuild_trades_from_store(store.read("transactions"), store.read("markets"),
                                        store.read("actions"), store.read("addresses"))
-    missing = D.not_yet_stored(sales(spark, root), keys).select(*TRADE_COLUMNS).checkpoint(eager=True)
+    missing = materialize(D.not_yet_stored(sales(spark, root), keys).select(*TRADE_COLUMNS))
     append_trades(store, missing)
     return missing
 

@@ -67,3 +67,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, empty folder under the shared checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut lineage: write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where a result feeds several later steps or where partition
+    contents must stay fixed (ids, positions). Reliable checkpoints survive
+    the loss of the executor that computed them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
