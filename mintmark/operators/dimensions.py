@@ -14,14 +14,23 @@ from pyspark.sql import functions as F
 from mintmark.operators.ids import number_rows
 from mintmark.schema import TRADE_COLUMNS, TRADE_KEY
 
-# Largest table that may be broadcast to every task without a shuffle.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest estimated size of a table broadcast to every task without a shuffle.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a lookup table only after checking its size; otherwise leave the join to AQE."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and projections; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def maybe_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast a lookup table only when its estimated size is under the bound.
+
+    Beyond the bound the join is left to the planner and AQE (sort-merge,
+    with skew splitting), so a table that outgrows its expected size degrades
+    to a shuffle instead of exhausting executor memory.
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def scalar_max(df: DataFrame, column: str):

@@ -5,9 +5,9 @@ The previous sale is a ``lag`` over each token's time series. A plain window
 partitioned by token would send a hot token (one token may hold a third of
 all sales) to a single task. ``previous_event`` therefore splits every token
 into hour buckets: the window runs per (token, hour), and the first sale of a
-bucket takes its predecessor from a small per-bucket summary ("carry-in"),
-which is itself a lag over at most one row per token-hour. The big input is
-shuffled once, on (token, hour); the summary side is pre-aggregated map-side.
+bucket takes its predecessor from the last sale of the token's previous
+bucket ("carry-in"), a lag over at most one row per token-hour. The big input
+is shuffled once, on (token, hour).
 """
 
 from __future__ import annotations
@@ -33,22 +33,25 @@ def previous_event(df: DataFrame, carry: Sequence[str], key: str = "token_id",
     The order columns must identify a row within its key (they do for sales
     and for distinct ownership events). ``out_col`` is null on a key's first
     row; it is never null because a carried value is null.
+
+    One shuffle on (key, hour) feeds a single window pass that yields the
+    in-bucket predecessor of every row and marks each bucket's first and
+    last row. Only those marked rows (at most two per key-hour) take part in
+    the carry-in step, so the big input is read and shuffled once.
     """
     value = F.struct(*[F.col(c).alias(c) for c in carry])
-    ordering = F.struct(*[F.col(c).alias(c) for c in order])
-    bucketed = df.withColumn(_BUCKET, hour_bucket(F.col(time_col)))
-
-    # last row of every (key, hour): combined map-side, one row per bucket
-    last = bucketed.groupBy(key, _BUCKET).agg(
-        F.max(F.struct(ordering.alias("o"), value.alias("v"))).alias("last"))
-    carry_in = last.select(
-        key, _BUCKET,
-        F.lag(F.col("last.v")).over(Window.partitionBy(key).orderBy(_BUCKET)).alias(_CARRY))
-
     in_bucket = Window.partitionBy(key, _BUCKET).orderBy(*[F.col(c) for c in order])
-    return (bucketed.join(carry_in, [key, _BUCKET], "left")
-            .withColumn(out_col, F.coalesce(F.lag(value).over(in_bucket), F.col(_CARRY)))
-            .drop(_BUCKET, _CARRY))
+    win = (df.withColumn(_BUCKET, hour_bucket(F.col(time_col)))
+           .withColumn("_in", F.lag(value).over(in_bucket))
+           .withColumn("_last", F.lead(F.lit(True)).over(in_bucket).isNull()))
+    lasts = win.where(F.col("_last")).select(key, _BUCKET, value.alias("_v"))
+    carry_in = lasts.select(
+        key, _BUCKET,
+        F.lag("_v").over(Window.partitionBy(key).orderBy(_BUCKET)).alias(_CARRY))
+    firsts = (win.where(F.col("_in").isNull()).join(carry_in, [key, _BUCKET], "left")
+              .withColumn(out_col, F.col(_CARRY)).drop(_CARRY))
+    rest = win.where(F.col("_in").isNotNull()).withColumn(out_col, F.col("_in"))
+    return rest.unionByName(firsts).drop(_BUCKET, "_in", "_last")
 
 
 def infer_sellers(sales: DataFrame) -> DataFrame:
