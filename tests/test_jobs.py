@@ -84,3 +84,28 @@ def test_upsert_twice_adds_nothing(spark, odd):
     added2, table2 = upsert_dimension(table, buyers, "address", "id")
     assert added2.count() == 0
     assert table2.select("id").distinct().count() == table2.count()
+
+
+def test_day_without_files_appends_nothing(spark, odd):
+    store = TableStore(spark, f"{_work()}/store", base=odd)
+    raw = read_table(spark, odd, "raw_trades")
+    assert load_days(raw, store, dt.date(2020, 1, 1), dt.date(2020, 1, 1)).count() == 0
+    assert store.read_appended("transactions_fact").count() == 0
+
+
+def test_stream_dedupe_restart_emits_no_key_twice(spark, odd):
+    from mintmark.streaming.ingest import DEDUPED_SCHEMA, DEDUPED_TABLE, dedupe_stream
+
+    work = _work()
+    raw = read_table(spark, odd, "raw_trades")
+    cut = dt.datetime(2023, 1, 1)
+    land_batches(raw.where(F.col("landed_at") < F.lit(cut)), f"{work}/landing")
+    store = TableStore(spark, f"{work}/store")
+    dedupe_stream(spark, f"{work}/landing", store, f"{work}/checkpoint")
+    first = store.read(DEDUPED_TABLE, DEDUPED_SCHEMA).count()
+    land_batches(raw.where(F.col("landed_at") >= F.lit(cut)), f"{work}/landing")
+    dedupe_stream(spark, f"{work}/landing", store, f"{work}/checkpoint")
+    dedupe_stream(spark, f"{work}/landing", store, f"{work}/checkpoint")
+    out = store.read(DEDUPED_TABLE, DEDUPED_SCHEMA)
+    assert out.count() > first
+    assert out.groupBy("transaction_hash", "token_id", "sold_at", "buyer").count().where("count > 1").count() == 0
