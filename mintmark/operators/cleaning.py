@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from mintmark.functions.parsing import parse_sale_time, parse_token_id
 from mintmark.functions.prices import (
-    USD,
     excluded_default,
     excluded_substring,
     price_shape,

@@ -27,7 +27,6 @@ from mintmark.plans.oracle_sql import (
 from mintmark.schema import RAW_COLUMNS, TRADE_COLUMNS
 from mintmark.session import new_work_dir
 from mintmark.sources.raw_batches import (
-    day_prefix,
     land_batches,
     read_raw_batches,
     select_daily_batch,

@@ -7,7 +7,6 @@ same result for DuckDB over the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mintmark.operators import analytics as A
 from mintmark.operators import ownership as O
