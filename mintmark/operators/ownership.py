@@ -184,37 +184,45 @@ def visible_predecessor(queries: DataFrame, events: DataFrame, query_rank: str,
     the union of at most one block per level. Within a (key, level, block)
     partition the answer is a plain "last event before" window, run per hour
     bucket with a carry-in from earlier buckets so that no key funnels into a
-    single task. The best answer over the query's blocks wins. Work is
-    O((events + queries) * log(max rank)); no pairs are formed.
+    single task. The best answer over the query's blocks wins. Events are
+    kept only in blocks some query reads (a broadcast semi join on a table of
+    at most levels x distinct query ranks rows), so a single load step costs
+    one copy of each visible event; no pairs are ever formed.
 
     ``queries`` must carry ``key``, the ``order`` columns and ``query_rank``;
     ``out_col`` is a struct of ``payload`` (null when nothing is visible).
     """
-    max_rank = events.agg(F.max(event_rank)).first()[0]
-    q_max = queries.agg(F.max(query_rank)).first()[0]
-    top = max(int(max_rank or 0), int(q_max or 0)) + 1
-    levels = max(1, top.bit_length())
+    qs = materialize(queries.withColumn("_qid", F.monotonically_increasing_id()))
+    payload_type = events.select(F.struct(*[F.col(c).alias(c) for c in payload]).alias("v")).schema["v"].dataType
+    q_max = qs.agg(F.max(query_rank)).first()[0]
+    if q_max is None:
+        return qs.withColumn(out_col, F.lit(None).cast(payload_type)).drop("_qid")
+    levels = max(1, (int(q_max) + 1).bit_length())
 
     o = F.struct(*[F.col(c).alias(c) for c in order])
-    ev = events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).select(
-        F.col(key), F.col(time_col).alias("_t"), o.alias("_o"),
-        F.struct(o.alias("o"), F.struct(*[F.col(c).alias(c) for c in payload]).alias("v")).alias("_ev"),
-        F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_qid"),
-        F.explode(F.transform(F.sequence(F.lit(0), F.lit(levels - 1)),
-                              lambda k: F.struct(k.alias("lvl"),
-                                                 _shr(F.col(event_rank).cast("long"), k).alias("blk"))))
-        .alias("_b"))
-    qs = materialize(queries.withColumn("_qid", F.monotonically_increasing_id()))
+    ev_type = F.struct(o.alias("o"), F.struct(*[F.col(c).alias(c) for c in payload]).alias("v"))
     x = F.col(query_rank).cast("long") + 1
     qrows = qs.select(
-        F.col(key), F.col(time_col).alias("_t"), o.alias("_o"),
-        F.lit(None).cast(ev.schema["_ev"].dataType).alias("_ev"), F.lit(0).alias("_kind"), "_qid",
+        F.col(key), F.col(time_col).alias("_t"), o.alias("_o"), F.lit(0).alias("_kind"), "_qid",
         F.explode(F.transform(
             F.filter(F.sequence(F.lit(0), F.lit(levels - 1)), lambda k: _shr(x, k) % 2 == 1),
             lambda k: F.struct(k.alias("lvl"), (_shr(x, k) - 1).alias("blk")))).alias("_b"))
-    both = (ev.unionByName(qrows)
-            .select(key, "_t", "_o", "_ev", "_kind", "_qid",
+    qrows = qrows.select(key, "_t", "_o", "_kind", "_qid", F.col("_b.lvl").alias("_lvl"),
+                         F.col("_b.blk").alias("_blk"))
+    # the blocks some query reads: at most one per level and distinct query rank
+    wanted = F.broadcast(qrows.select("_lvl", "_blk").distinct())
+    ev = events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()
+                      & (F.col(event_rank) <= F.lit(int(q_max)))).select(
+        F.col(key), F.col(time_col).alias("_t"), o.alias("_o"), ev_type.alias("_ev"),
+        F.explode(F.transform(F.sequence(F.lit(0), F.lit(levels - 1)),
+                              lambda k: F.struct(k.alias("lvl"),
+                                                 _shr(F.col(event_rank).cast("long"), k).alias("blk"))))
+        .alias("_b"))
+    ev = (ev.select(key, "_t", "_o", "_ev", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_qid"),
                     F.col("_b.lvl").alias("_lvl"), F.col("_b.blk").alias("_blk"))
+          .join(wanted, ["_lvl", "_blk"], "left_semi"))
+    qrows = qrows.withColumn("_ev", F.lit(None).cast(ev.schema["_ev"].dataType))
+    both = (ev.unionByName(qrows).select(key, "_t", "_o", "_ev", "_kind", "_qid", "_lvl", "_blk")
             .withColumn(_BUCKET, hour_bucket(F.col("_t"))))
     part = [key, "_lvl", "_blk"]
     per_bucket = both.groupBy(*part, _BUCKET).agg(F.max("_ev").alias("_last"))
