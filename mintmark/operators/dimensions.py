@@ -165,3 +165,47 @@ def build_fact(with_sellers: DataFrame, time_dim: DataFrame, addresses_dim: Data
             .select(*[F.col(c).cast("long").alias(c) for c in
                       ("time_id", "buyer_id", "seller_id", "token_id", "market_id", "action_id")],
                     F.col("price").cast("double").alias("price"), "transaction_hash"))
+
+
+def grow_dimensions(store, members: dict[str, DataFrame], columns: dict[str, tuple[str, str]]) -> None:
+    """Insert-if-absent into several dimensions of a store with one numbering pass.
+
+    ``members[table]`` holds candidate values in the table's value column and
+    optionally a ``rank`` (the load step that brings them; ids follow
+    (first rank, value) order). ``columns[table]`` is ``(id column, value
+    column)``. New members of all tables are numbered together, grouped by
+    table and starting after each table's largest id, then appended table by
+    table; existing ids never change.
+    """
+    from mintmark.session import materialize
+
+    parts, starts = [], []
+    for table, df in members.items():
+        id_col, value_col = columns[table]
+        current = store.read(table)
+        rank = F.col("rank") if "rank" in df.columns else F.lit(0).cast("long")
+        firsts = (df.select(F.col(value_col), rank.alias("rank")).where(F.col(value_col).isNotNull())
+                  .groupBy(value_col).agg(F.min("rank").alias("rank"))
+                  .join(current.select(value_col), value_col, "left_anti"))
+        is_time = dict(current.dtypes)[value_col].startswith("timestamp")
+        parts.append(firsts.select(
+            F.lit(table).alias("_dim"), "rank",
+            (F.col(value_col) if is_time else F.lit(None).cast("timestamp_ntz")).alias("_t"),
+            (F.lit(None).cast("string") if is_time else F.col(value_col)).alias("_s")))
+        starts.append(current.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_start"))
+                      .select(F.lit(table).alias("_dim"), "_start"))
+    new = parts[0]
+    for p in parts[1:]:
+        new = new.unionByName(p)
+    start_table = starts[0]
+    for s in starts[1:]:
+        start_table = start_table.unionByName(s)
+    # one row per table: a proven-tiny broadcast
+    new = new.join(F.broadcast(start_table), "_dim")
+    numbered = materialize(number_rows(new, [F.col("rank"), F.col("_t"), F.col("_s")], "_id",
+                                       group=["_dim"], start=F.col("_start")))
+    for table in members:
+        id_col, value_col = columns[table]
+        is_time = dict(store.read(table).dtypes)[value_col].startswith("timestamp")
+        store.append(table, numbered.where(F.col("_dim") == table).select(
+            F.col("_id").alias(id_col), F.col("_t" if is_time else "_s").alias(value_col)))

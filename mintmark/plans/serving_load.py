@@ -35,10 +35,9 @@ def append_trades(store: TableStore, trades: DataFrame) -> DataFrame:
     Returns the appended ``transactions`` rows as written.
     """
     trades = materialize(trades.select(*TRADE_COLUMNS))
-    for table, column, stored in NAME_TABLES:
-        added, _ = D.upsert_dimension(store.read(table), trades.select(F.col(column).alias(stored)),
-                                      stored, "id")
-        store.append(table, materialize(added))
+    D.grow_dimensions(
+        store, {table: trades.select(F.col(column).alias(stored)) for table, column, stored in NAME_TABLES},
+        {table: ("id", stored) for table, _, stored in NAME_TABLES})
     markets, actions, addresses = (store.read(t) for t, _, _ in NAME_TABLES)
     stored_keys = D.rebuild_trades_from_store(store.read("transactions"), markets, actions, addresses)
     fresh = D.not_yet_stored(trades, stored_keys)
