@@ -144,3 +144,23 @@ def test_number_rows_equals_row_number(spark):
     w = Window.partitionBy("g").orderBy(F.col("v").desc())
     plain = df.withColumn("n", F.row_number().over(w) + 10)
     assert sorted(ours.collect()) == sorted(plain.collect())
+
+
+def test_ties_follow_the_stated_order(spark):
+    # sales made up for the test: equal volumes and equal prices everywhere
+    rows = [
+        ("h2", T("2024-06-30 10:00:00"), "Bought", Decimal("10"), "M", "b", 3),
+        ("h1", T("2024-06-30 10:00:00"), "Bought", Decimal("10"), "M", "a", 3),
+        ("h3", T("2024-06-30 09:00:00"), "Bought", Decimal("10"), "N", "c", 4),
+        ("h0", T("2024-06-30 10:00:00"), "Bought", Decimal("10"), "N", "d", 2),
+    ]
+    s = spark.createDataFrame(rows, SALES_DDL)
+    buyers = [r["address"] for r in A.top_buyers(s, [0], AS_OF).orderBy("rank").collect()]
+    assert buyers == ["a", "b", "c", "d"]
+    top = A.highest_sale(s, [0], AS_OF).collect()[0]
+    assert (top["transaction_hash"], top["token_id"]) == ("h3", 4)
+    markets = [r["marketplace"] for r in A.marketplace_comparison(s, [0], AS_OF).orderBy("rank").collect()]
+    assert markets == ["M", "N"]
+    history = [(r["position"], r["transaction_hash"], r["buyer_address"])
+               for r in A.token_history(s, 3, [0], AS_OF).orderBy("position").collect()]
+    assert history == [(1, "h1", "a"), (2, "h2", "b")]
