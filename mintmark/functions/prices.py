@@ -5,9 +5,9 @@ Crawled prices read like ``12.25 ETH ($41,234.56)``, ``45,000.50 USDC`` or
 
 * lenient (the default): a bracketed dollar amount, else the first number of
   a USD-denominated text; whole dollars allowed.
-* strict (the original warehouse load): the amount must carry decimals.
+* strict (the legacy warehouse load): the amount must carry decimals.
 * exclusion rules: the default drops zero amounts and EDC trades; the
-  ``substring`` rule of the original loads drops any text containing
+  ``substring`` rule of the legacy loads drops any text containing
   ``0 ETH``, ``0 WETH`` or ``EDC``, which also hits real sales like ``80 ETH``.
 """
 
@@ -21,7 +21,7 @@ USD = "decimal(20,2)"
 
 # A cleaned dollar amount: digits, optionally a dot and one or two decimals.
 _AMOUNT = r"^([0-9]+(?:\.[0-9]{1,2})?)$"
-# Texts of the original loads' exclusion, matched anywhere in the price.
+# Texts of the legacy loads' exclusion, matched anywhere in the price.
 SUBSTRING_EXCLUSIONS = ("0 ETH", "0 WETH", "EDC")
 
 
@@ -45,7 +45,7 @@ def usd_lenient(price: Column) -> Column:
 
 
 def usd_strict(price: Column) -> Column:
-    """USD amount by the original warehouse rule: decimals required, else null."""
+    """USD amount by the legacy warehouse rule: decimals required, else null."""
     bracketed = F.regexp_extract(price, r"\(\$([0-9,]+\.[0-9]+)\)", 1)
     loose = F.regexp_extract(price, r"([0-9,]+\.[0-9]+)", 1)
     candidate = (
@@ -80,7 +80,7 @@ def excluded_default(price: Column, usd: Column | None = None) -> Column:
 
 
 def excluded_substring(price: Column) -> Column:
-    """The original loads' exclusion: any of the substrings anywhere in the text."""
+    """The legacy loads' exclusion: any of the substrings anywhere in the text."""
     hit = F.lit(False)
     for text in SUBSTRING_EXCLUSIONS:
         hit = hit | price.contains(text)

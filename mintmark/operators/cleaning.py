@@ -23,7 +23,7 @@ from mintmark.schema import RAW_COLUMNS, TRADE_COLUMNS, TRADE_KEY
 
 # Rule presets: which fields must be present, how prices are read and which
 # prices are excluded. "default" is ours; the other two reproduce the
-# serving load and the warehouse load of the original system.
+# legacy serving load and the legacy warehouse load, kept for comparison.
 RULE_SETS = {
     "default": {"required": TRADE_COLUMNS, "price_rule": "lenient", "zero_rule": "amount"},
     "serving": {"required": ("price", "buyer"), "price_rule": "lenient", "zero_rule": "substring"},
