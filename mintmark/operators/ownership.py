@@ -34,22 +34,22 @@ def previous_event(df: DataFrame, carry: Sequence[str], key: str = "token_id",
     and for distinct ownership events). ``out_col`` is null on a key's first
     row; it is never null because a carried value is null.
 
-    One shuffle on (key, hour) feeds a single window pass that yields the
-    in-bucket predecessor of every row and marks each bucket's first and
-    last row. Only those marked rows (at most two per key-hour) take part in
-    the carry-in step, so the big input is read and shuffled once.
+    One shuffle on (key, hour) feeds a window pass that yields the in-bucket
+    predecessor of every row and marks each bucket's first and last row. Only
+    those edge rows (at most two per key-hour) take a second, per-key window:
+    there a bucket's first row directly follows the previous bucket's last
+    row. No join is needed and the big input is shuffled once.
     """
     value = F.struct(*[F.col(c).alias(c) for c in carry])
-    in_bucket = Window.partitionBy(key, _BUCKET).orderBy(*[F.col(c) for c in order])
+    ordered = [F.col(c) for c in order]
+    in_bucket = Window.partitionBy(key, _BUCKET).orderBy(*ordered)
     win = (df.withColumn(_BUCKET, hour_bucket(F.col(time_col)))
            .withColumn("_in", F.lag(value).over(in_bucket))
            .withColumn("_last", F.lead(F.lit(True)).over(in_bucket).isNull()))
-    lasts = win.where(F.col("_last")).select(key, _BUCKET, value.alias("_v"))
-    carry_in = lasts.select(
-        key, _BUCKET,
-        F.lag("_v").over(Window.partitionBy(key).orderBy(_BUCKET)).alias(_CARRY))
-    firsts = (win.where(F.col("_in").isNull()).join(carry_in, [key, _BUCKET], "left")
-              .withColumn(out_col, F.col(_CARRY)).drop(_CARRY))
+    across = Window.partitionBy(key).orderBy(F.col(_BUCKET), *ordered)
+    firsts = (win.where(F.col("_in").isNull() | F.col("_last"))
+              .withColumn(out_col, F.lag(value).over(across))
+              .where(F.col("_in").isNull()))
     rest = win.where(F.col("_in").isNotNull()).withColumn(out_col, F.col("_in"))
     return rest.unionByName(firsts).drop(_BUCKET, "_in", "_last")
 
