@@ -34,3 +34,12 @@ def hour_bucket(ts: Column) -> Column:
     """Hours since 1970-01-01 of a zone-less time; monotone, independent of the session zone."""
     days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
     return days * F.lit(24) + F.hour(ts).cast("bigint")
+
+
+def ntz_text(ts: Column) -> Column:
+    """A zone-less time as ``yyyy-MM-dd HH:mm:ss`` text.
+
+    A plain cast keeps the wall clock; ``date_format`` would first convert to
+    the session zone and shift times that fall into a daylight-saving gap.
+    """
+    return F.substring(ts.cast("string"), 1, 19)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mintmark.functions.intervals import ALL_INTERVALS, check_intervals, inside, within_intervals
 from mintmark.functions.labels import address_label, volume_label
+from mintmark.functions.parsing import ntz_text
 from mintmark.operators.ids import number_rows
 from mintmark.operators.ownership import address_roles, infer_sellers, resale_gains
 from mintmark.schema import DEFAULT_AS_OF, MAX_TOKEN_ID, TRADE_COLUMNS
@@ -263,7 +264,7 @@ def distinct_members(sales: DataFrame) -> DataFrame:
         F.struct(F.lit("action").alias("kind"), F.col("action").alias("member")),
         F.struct(F.lit("buyer").alias("kind"), F.col("buyer").alias("member")),
         F.struct(F.lit("time").alias("kind"),
-                 F.date_format("sold_at", "yyyy-MM-dd HH:mm:ss").alias("member")),
+                 ntz_text(F.col("sold_at")).alias("member")),
         F.struct(F.lit("token").alias("kind"), F.col("token_id").cast("string").alias("member")),
     )
     return (sales.select(F.inline(members)).groupBy("kind", "member")
