@@ -7,6 +7,7 @@ same result for DuckDB over the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mintmark.operators import analytics as A
 from mintmark.operators import ownership as O
@@ -282,3 +283,34 @@ FROM ({TOP_BUYERS_SQL})"""
 DAILY_MARKETPLACE_TOTALS_SQL = f"""WITH {SALES_CTE}
 SELECT sold_at::DATE AS sale_date, marketplace, count(*) AS sales, sum(price)::DOUBLE AS volume
 FROM sales GROUP BY 1, 2"""
+
+
+def sales_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every sale with its seller, previous price and gain, partitioned by sale month.
+
+    Reports that run many times a day can read this snapshot instead of
+    re-deriving sales from raw text; month folders let interval filters skip
+    old data. The written rows are read back and returned.
+    """
+    from mintmark.functions.parsing import ntz_text
+    from mintmark.session import new_work_dir
+
+    with_prev = O.previous_event(sales(spark, root), carry=["buyer", "price", "sold_at"])
+    snapshot = with_prev.select(
+        *TRADE_COLUMNS,
+        F.col("prev.buyer").alias("seller"),
+        F.col("prev.price").alias("previous_price"),
+        (F.col("price") - F.col("prev.price")).cast("decimal(21,2)").alias("profit"),
+        F.expr("timestampdiff(SECOND, prev.sold_at, sold_at)").cast("long").alias("held_seconds"),
+        F.substring(ntz_text(F.col("sold_at")), 1, 7).alias("sale_month"))
+    path = f"{new_work_dir(spark, 'sales-snapshot')}/sales.parquet"
+    snapshot.write.partitionBy("sale_month").parquet(path)
+    return spark.read.parquet(path).select(*TRADE_COLUMNS, "seller", "previous_price", "profit",
+                                           "held_seconds")
+
+
+SALES_SNAPSHOT_SQL = f"""WITH {SELLERS_CTE}
+SELECT transaction_hash, sold_at, action, price, marketplace, buyer, token_id, seller, previous_price,
+       (price - previous_price)::DECIMAL(21,2) AS profit,
+       date_diff('second', acquired_at, sold_at)::BIGINT AS held_seconds
+FROM with_sellers"""
