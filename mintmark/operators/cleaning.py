@@ -105,10 +105,11 @@ def clean_trades(raw: DataFrame, rules: str = "default", required: tuple[str, ..
     keep_row = conds[0]
     for cond in conds[1:]:
         keep_row = keep_row & cond
-    return typed.where(keep_row).select(
-        *[F.col(c) for c in keep],
-        *[F.col("usd").alias("price") if c == "price" else F.col(c) for c in TRADE_COLUMNS],
-    )
+    row = F.struct(*[F.col(c) for c in keep],
+                   *[F.col("usd").alias("price") if c == "price" else F.col(c) for c in TRADE_COLUMNS])
+    # surviving rows leave through a generator, not a filter: a filter would be pushed
+    # below the typing projection and parse every price and time a second time
+    return typed.select(F.explode(F.when(keep_row, F.array(row))).alias("r")).select("r.*")
 
 
 def rejection_reason(raw: DataFrame) -> Column:
@@ -158,35 +159,42 @@ def sales_from_raw(raw: DataFrame) -> DataFrame:
 
 
 def price_rule_differences(raw: DataFrame) -> DataFrame:
-    """Raw rows on which the default, serving and warehouse cleanings disagree."""
-
-    def verdict(rules: str) -> Column:
-        preset = RULE_SETS[rules]
-        text = F.col("price")
-        usd = _usd(text, preset["price_rule"])
-        typed = {
-            "transaction_hash": F.col("transaction_hash"),
-            "sold_at": parse_sale_time(F.col("datetime_utc")),
-            "action": F.col("action"),
-            "price": usd,
-            "marketplace": F.col("market"),
-            "buyer": F.col("buyer"),
-            "token_id": parse_token_id(F.col("token_id")),
-        }
-        ok = usd.isNotNull() & ~_excluded(text, usd, preset["zero_rule"])
-        for c in preset["required"]:
-            ok = ok & typed[c].isNotNull()
-        return F.when(ok, usd)
-
-    out = raw.select(
-        "batch_file", "transaction_hash", F.col("price").alias("price_text"),
-        verdict("default").alias("default_usd"),
-        verdict("serving").alias("serving_usd"),
-        verdict("warehouse").alias("warehouse_usd"),
+    """Raw rows on which the default, serving and warehouse cleanings disagree.
+
+    The typed fields and both price readings are computed once per row; the
+    three verdicts are cheap combinations of them.
+    """
+    text = F.col("price")
+    typed = raw.select(
+        "batch_file", "transaction_hash", text.alias("price_text"),
+        parse_sale_time(F.col("datetime_utc")).isNotNull().alias("has_time"),
+        parse_token_id(F.col("token_id")).isNotNull().alias("has_token"),
+        (F.col("transaction_hash").isNotNull() & F.col("action").isNotNull()
+         & F.col("market").isNotNull()).alias("has_text"),
+        F.col("buyer").isNotNull().alias("has_buyer"),
+        usd_lenient(text).alias("lenient"),
+        usd_strict(text).alias("strict"),
+        excluded_default(text).alias("zero_excluded"),
+        excluded_substring(text).alias("substring_excluded"),
+    )
+    complete = F.col("has_time") & F.col("has_token") & F.col("has_text") & F.col("has_buyer")
+
+    def verdict(usd: str, excluded: str, all_fields: bool) -> Column:
+        ok = F.col(usd).isNotNull() & ~F.col(excluded) & (complete if all_fields else F.col("has_buyer"))
+        return F.when(ok, F.col(usd))
+
+    out = typed.select(
+        "batch_file", "transaction_hash", "price_text",
+        verdict("lenient", "zero_excluded", True).alias("default_usd"),
+        verdict("lenient", "substring_excluded", False).alias("serving_usd"),
+        verdict("strict", "substring_excluded", True).alias("warehouse_usd"),
     )
     same = (F.col("default_usd").eqNullSafe(F.col("serving_usd"))
             & F.col("default_usd").eqNullSafe(F.col("warehouse_usd")))
-    return out.where(~same)
+    # keep differing rows through a generator rather than a filter: a filter would be
+    # pushed below the projections and re-evaluate every parse inside its condition
+    kept = F.when(~same, F.array(F.struct(*[F.col(c) for c in out.columns])))
+    return out.select(F.explode(kept).alias("r")).select("r.*")
 
 
 def price_format_profile(raw: DataFrame) -> DataFrame:
