@@ -129,8 +129,10 @@ def rejection_reason(raw: DataFrame) -> Column:
 
 def quarantine_rejected_rows(raw: DataFrame) -> DataFrame:
     """Every raw row the default cleaning drops, with the first rule it breaks."""
-    return (raw.select("batch_file", *RAW_COLUMNS, rejection_reason(raw).alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    tagged = raw.select("batch_file", *RAW_COLUMNS, rejection_reason(raw).alias("reason"))
+    row = F.struct(*[F.col(c) for c in tagged.columns])
+    # a generator instead of a filter keeps the rule checks from being evaluated twice
+    return tagged.select(F.explode(F.when(F.col("reason").isNotNull(), F.array(row))).alias("r")).select("r.*")
 
 
 def dedupe_trades(clean: DataFrame, prefer: tuple[str, ...] = ("landed_at", "batch_file"),
