@@ -10,8 +10,9 @@ The result is exact, and no step lists the pairs of a group:
    first ones, the prefix; nodes of one size and prefix form a group.
 3. Every group is compared with the most typical group at each prefix shingle, and its members with its
    own most typical one. Components are drawn from these links.
-4. Only where a prefix shingle still meets several components are these compared: first their bounds,
-   then the members of the groups that pass.
+4. Only where several components still meet at a prefix shingle, and their bounds allow a link, are these
+   compared: first one set of each, as long as that joins some, then all that is left. The bounds take the shingle for the first that two sets share, so all
+   rarer ones of either set count as differences.
 """
 
 from __future__ import annotations
@@ -139,15 +140,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _possible(percent: int, a: str, b: str) -> Column:
-    """Whether sets of these sizes and numbers of lonely shingles can be similar enough.
+    """Whether two sets, or any two of two groups of sets, can be similar enough if this is their first common shingle.
 
-    ``a`` and ``b`` name columns low (least size), high (greatest size), lonely (least) and shared (greatest
-    number of other shingles); for one set, low and high are its size.
+    ``a`` and ``b`` name structs of ``low`` and ``high``, the least and greatest size, and ``left``, the greatest
+    number of shingles from this one on.
     """
-    col = lambda side, name: F.col(f"{side}.{name}")
-    common = F.least(col(a, "shared"), col(b, "shared"))
-    return ((100 * col(a, "high") >= percent * col(b, "low")) & (100 * col(b, "high") >= percent * col(a, "low"))
-            & ((100 - percent) * common >= percent * (col(a, "lonely") + col(b, "lonely"))))
+    low, high, left = (lambda side: F.col(f"{side}.low")), (lambda side: F.col(f"{side}.high")), F.least(f"{a}.left", f"{b}.left")
+    return ((100 * high(a) >= percent * low(b)) & (100 * high(b) >= percent * low(a))
+            & ((100 + percent) * left >= percent * (low(a) + low(b))))
 
 
 def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -175,36 +175,48 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     reach = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
     nodes = (one.join(often, "shingle").groupBy("node", "n")
              .agg(F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("order"))
-             .withColumn("shared", F.size("order")).withColumn("lonely", F.col("n") - F.col("shared"))
-             .where(reach > F.col("lonely"))
-             .select("node", "n", "shared", "lonely", F.slice("order.shingle", F.lit(1), (reach - F.col("lonely")).cast("int")).alias("prefix"))
+             .withColumn("lonely", F.col("n") - F.size("order")).where(reach > F.col("lonely"))
+             .withColumn("order", F.slice("order", F.lit(1), (reach - F.col("lonely")).cast("int")))
+             .select("node", "n", "lonely", F.aggregate("order", F.lit(0).cast("long"), lambda total, x: total + x["times"]).alias("typical"),
+                     F.col("order.shingle").alias("prefix"))
              .withColumn("same", F.xxhash64("n", "prefix")))
     nodes = stored(nodes, "prefixes")
-    typical = F.min(F.struct("lonely", "node")).alias("best")
-    groups = nodes.groupBy("same").agg(typical, F.first("prefix").alias("prefix"))
-    at = stored(groups.select("same", "best", F.explode("prefix").alias("shingle")), "groups")
-    centres = at.groupBy("shingle").agg(F.min("best").alias("centre"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    # of edited copies, the set whose rarest shingles are the least rare has the fewest edits
+    groups = nodes.groupBy("same", "n", "lonely", "prefix").agg(F.max(F.struct("typical", "node")).alias("best"))
+    at = stored(groups.select("same", "best", "n", "lonely", F.posexplode("prefix").alias("place", "shingle"))
+                .select("same", "best", "shingle", "n", (F.col("n") - F.col("lonely") - F.col("place")).alias("left")), "groups")
+    centres = at.groupBy("shingle").agg(F.max("best").alias("centre"), F.count(F.lit(1)).alias("times")).where("times > 1")
     stars = (at.join(centres, "shingle").select(F.col("centre.node").alias("a"), F.col("best.node").alias("b"))
              .union(nodes.join(groups.select("same", "best"), "same").select("best.node", "node"))
              .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = stored(_verified(stars, sets, percent), "links")
-    roots = components(links)
-
-    # shingles at which components still meet
-    placed = stored(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-                    .select("node", "same", "root", F.col("n").alias("low"), F.col("n").alias("high"), "lonely", "shared"), "placed")
-    bounds = [F.min("low").alias("low"), F.max("high").alias("high"), F.min("lonely").alias("lonely"), F.max("shared").alias("shared")]
-    met = stored(at.select("same", "shingle").join(placed.groupBy("same", "root").agg(*bounds), "same")
-                 .groupBy("shingle", "root").agg(*bounds), "met")
-    meeting = (met.alias("x").join(met.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root"))
-                                   & _possible(percent, "x", "y"))
-               .select("x.shingle", F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b")))
-    member = at.select("same", "shingle").join(placed, "same")
-    rest = (stored(meeting, "meeting").join(member.select("shingle", F.col("root").alias("root_a"), F.struct("node", "low", "high", "lonely", "shared").alias("x")), ["shingle", "root_a"])
-            .join(member.select("shingle", F.col("root").alias("root_b"), F.struct("node", "low", "high", "lonely", "shared").alias("y")), ["shingle", "root_b"])
+    tried = stored(stars, "compared")
+    roots = components(stored(_verified(tried, sets, percent), "links"))
+
+    # where components still meet, compare the likeliest set of each, as long as that joins some
+    while True:
+        placed = stored(nodes.join(roots, "node", "left").select("node", "same", F.coalesce("root", "node").alias("root")), "placed")
+        met = stored(at.join(placed.groupBy("same", "root").agg(F.min("node").alias("node")), "same").groupBy("shingle", "root")
+                     .agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("left").alias("left"), F.max_by("node", "left").alias("node")), "met")
+        meeting = stored(met.alias("x").join(met.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root"))
+                                             & _possible(percent, "x", "y"))
+                         .select("x.shingle", F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b"),
+                                 F.struct("x.low", "x.high", "x.left").alias("bounds_a"), F.struct("y.low", "y.high", "y.left").alias("bounds_b"),
+                                 F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")), "meeting")
+        likely = meeting.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+        likely = stored(likely, "likely")
+        links = stored(_verified(likely, sets, percent), "links")
+        tried = tried.union(likely)
+        if not links.take(1):
+            break
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
+    # then compare all that could still be linked
+    member = at.join(placed, "same").select("shingle", "root", F.struct("node", F.col("n").alias("low"), F.col("n").alias("high"), "left").alias("set"))
+    rest = (meeting.drop("a", "b").join(member.withColumnsRenamed({"root": "root_a", "set": "x"}), ["shingle", "root_a"])
+            .where(_possible(percent, "x", "bounds_b"))
+            .join(member.withColumnsRenamed({"root": "root_b", "set": "y"}), ["shingle", "root_b"])
             .where(_possible(percent, "x", "y"))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
+            .join(tried, ["a", "b"], "left_anti"))
     more = stored(_verified(rest, sets, percent), "links")
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more)) if more.take(1) else roots
 
