@@ -14,20 +14,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mintmark.llm.frames import keyed, original_id, restored, stored
+from mintmark.llm.frames import keyed, original_id, restored, stored, words
 
-# Everything between words.
-SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # A word with the separators before it; the pieces of a text in order make up the text up to its last word.
 PIECE = r"([\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+)"
 # Windows up to this number are broadcast (16 bytes each); above it Spark shuffles both sides.
 MAX_BROADCAST_WINDOWS = 4_000_000
 
 
-def words(text: Column) -> Column:
-    return F.array_remove(F.split(text, SEPARATORS), "")
-
-
 def _folded(text: Column) -> Column:
     """A-Z lower-cased, all other letters as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -53,9 +47,10 @@ def _matches(docs: DataFrame, windows: DataFrame, length: int, small: bool) -> D
     wanted = (windows.where(F.col("length") == length)
               .select(F.split(F.lower("window"), " ").alias("w")).select(window_hash.alias("_window")).distinct())
     position_hash = F.xxhash64(*[F.col("w")[F.col("at") + i] for i in range(length)])
+    # short texts have no positions; a filter on the words would make Spark split every text again
+    positions = F.when(F.size("w") >= length, F.sequence(F.lit(0), F.size("w") - length))
     scanned = (docs.select("_id", "_hash", "text", words(F.lower("text")).alias("w"))
-               .where(F.size("w") >= length)
-               .select("_id", "_hash", "text", "w", F.explode(F.sequence(F.lit(0), F.size("w") - length)).alias("at"))
+               .select("_id", "_hash", "text", "w", F.explode(positions).alias("at"))
                .select("_id", "_hash", "text", "at", position_hash.alias("_window")))
     found = scanned.join(F.broadcast(wanted) if small else wanted, "_window", "left_semi")
     matched = _folded(F.array_join(F.slice(words(F.col("text")), F.col("at") + 1, length), " "))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from mintmark.session import new_work_dir
 
+# Everything between words: ASCII characters other than letters and digits.
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # What stands for a null document id inside joins; it sorts before every other id.
 NULL_ID = -(2**63)
 
@@ -33,6 +35,11 @@ def original_id() -> Column:
     return F.when(F.col("_id") != NULL_ID, F.col("_id")).alias("doc_id")
 
 
+def words(text: Column) -> Column:
+    """The words of a text in order: runs of ASCII letters and digits and of all characters beyond ASCII."""
+    return F.array_remove(F.split(text, SEPARATORS), "")
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and read it back.
 

@@ -52,8 +52,10 @@ def with_domains(docs: DataFrame) -> DataFrame:
     domain = F.lit("other")
     for name, sources in DOMAINS.items():
         domain = F.when(F.col("source").isin(*sources), name).otherwise(domain)
-    return docs.select("doc_id", domain.alias("domain"), "lang", "source",
-                       F.greatest(F.size(F.split(F.trim("text"), r"\s+")), F.lit(0)).alias("n_tokens"))
+    # one word more than spaces and line breaks
+    bare = F.replace(F.replace("text", F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))
+    n_words = F.when(F.octet_length(bare) > 0, F.octet_length("text") - F.octet_length(bare) + 1).otherwise(0)
+    return docs.select("doc_id", domain.alias("domain"), "lang", "source", n_words.alias("n_tokens"))
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintmark.llm.frames import keyed, original_id
+from mintmark.llm.frames import keyed, original_id, words
 
 # Licence names with the notices and texts that declare them.
 TEMPLATES: dict[str, tuple[str, ...]] = {
@@ -70,13 +70,9 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 }
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-
-
-def _pairs(words: str) -> Column:
-    """One row per pair of neighbouring words, as a hash. Only for rows of two words or more."""
-    return F.explode(F.sequence(F.lit(0), F.size(words) - 2)).alias("i")
+def _pairs(column: str, wanted: Column) -> Column:
+    """One row per pair of neighbouring words, by the place of the first, of the arrays that are wanted."""
+    return F.explode(F.when(wanted, F.sequence(F.lit(0), F.size(column) - 2))).alias("i")
 
 
 def _pair_hash() -> Column:
@@ -86,8 +82,8 @@ def _pair_hash() -> Column:
 def _template_pairs(spark: SparkSession, templates: Mapping[str, tuple[str, ...]]) -> DataFrame:
     rows = [(name, k, text) for name, texts in templates.items() for k, text in enumerate(texts)]
     split = spark.createDataFrame(rows, "license string, template int, text string").select(
-        "license", "template", _words(F.col("text")).alias("w")).where(F.size("w") >= 2)
-    return (split.select("license", "template", "w", (F.size("w") - 1).alias("template_size"), _pairs("w"))
+        "license", "template", words(F.lower("text")).alias("w"))
+    return (split.select("license", "template", "w", (F.size("w") - 1).alias("template_size"), _pairs("w", F.size("w") >= 2))
             .select("license", "template", "template_size", _pair_hash())
             .groupBy("license", "template", "template_size", "pair").agg(F.count(F.lit(1)).alias("template_count")))
 
@@ -108,9 +104,11 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.8, templates: Mapping[st
     # a paragraph of one line is that line
     passages = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n")))
     split = (docs.select("_id", "_hash", F.explode(passages).alias("passage"))
-             .select("_id", "_hash", "passage", _words(F.col("passage")).alias("w"))
-             .where((F.size("w") - 1 >= low * sizes[0]) & (F.size("w") - 1 <= high * sizes[1]) & (F.size("w") >= 2)))
-    looked_up = (split.select("_id", "_hash", "passage", "w", (F.size("w") - 1).alias("size"), _pairs("w"))
+             .select("_id", "_hash", "passage", words(F.lower("passage")).alias("w")))
+    size = F.size("w") - 1
+    # a filter on the words would make Spark split every passage again
+    fitting = (size >= low * sizes[0]) & (size <= high * sizes[1]) & (size >= 1)
+    looked_up = (split.select("_id", "_hash", "passage", "w", size.alias("size"), _pairs("w", fitting))
                  .select("_id", "_hash", "passage", "size", _pair_hash())
                  .join(F.broadcast(known), "pair")
                  .where((F.col("size") >= low * F.col("template_size")) & (F.col("size") <= high * F.col("template_size"))))

@@ -22,10 +22,10 @@ from mintmark.llm.frames import keyed, restored, stored
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per line with words: its place ``at`` among them, its digest, and the lengths ``ahead`` and
+    """One row per line with words: its place ``at`` among them, 96 bits of its digest, and the lengths ``ahead`` and
     ``behind``, in lines, of the shortest runs of ``min_words`` words from it on and up to it."""
     numbered = F.transform(F.split("text", "\n"), lambda line: F.trim(line))
-    counts = F.transform("lines", lambda line: F.size(F.split(line, r"\s+")))
+    counts = F.transform("lines", lambda line: F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
     # words before each line, and in all
     totals = F.aggregate("words", F.array(F.lit(0)), lambda a, n: F.concat(a, F.array(F.element_at(a, -1) + n)))
     before = F.col("before")
@@ -34,11 +34,12 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
         on = F.filter(F.slice(before, at + 2, min_words), lambda total: total - before[at] < min_words)
         start = F.greatest(at - min_words + 2, F.lit(1))
         back = F.filter(F.slice(before, start, at - start + 2), lambda total: before[at + 1] - total < min_words)
-        return F.struct(F.md5(line.cast("binary")).alias("digest"), (F.size(on) + 1).alias("ahead"),
-                        F.size(back).alias("behind"))
+        # most lines are long enough alone
+        alone = before[at + 1] - before[at] >= min_words
+        return F.struct(F.xxhash64(line).alias("digest"), F.hash(line).alias("digest2"), F.when(alone, 1).otherwise(F.size(on) + 1).alias("ahead"),
+                        F.when(alone, 1).otherwise(F.size(back)).alias("behind"))
 
     return (keyed(docs).select("_id", "_hash", F.filter(numbered, lambda line: line != "").alias("lines"))
-            .where(F.size("lines") > 0)
             .select("_id", "_hash", "lines", counts.alias("words"))
             .select("_id", "_hash", "lines", totals.alias("before"))
             .select("_id", "_hash", F.size("lines").alias("n_lines"), F.posexplode(F.transform("lines", measured)).alias("at", "line"))
@@ -60,7 +61,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     place = ["_id", "_hash", "at"]
     lines = stored(_lines(docs, min_words), "lines")
-    lines = stored(lines.join(_ranked(lines, ["digest"]), "digest").drop("digest").dropDuplicates(place), "repeated-lines")
+    lines = stored(lines.join(_ranked(lines, ["digest", "digest2"]), ["digest", "digest2"]).drop("digest", "digest2").dropDuplicates(place), "repeated-lines")
     level = lines.select(*place, "rank")
     suffixes = level.withColumn("level", F.lit(0))
     for k in range(1, int(math.log2(min_words)) + 1):
@@ -91,7 +92,7 @@ def dedup_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` without later copies of line runs of ``min_words`` words or more.
 
     Returns the columns of ``docs``. Lines are compared without the white space
-    around them; lines without words are never compared or removed. A text whose lines all repeat
+    around them, and have one word more than spaces; blank lines are never compared or removed. A text whose lines all repeat
     earlier ones becomes empty. Null and empty texts stay as they are.
     """
     ranges = (repeated_runs(docs, min_words).groupBy("_id", "_hash")

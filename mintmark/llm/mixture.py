@@ -82,7 +82,8 @@ def mix(docs: DataFrame, weights: Mapping[tuple, float], budget: float | None =
     leaf comes within one document of its budget, from below. Repeated rows are taken as often as they stand.
     """
     docs = docs.select("doc_id", *[F.col(c).cast("string").alias(c) for c in LEVELS],
-                       F.coalesce(F.col("n_tokens"), F.lit(0)).cast("long").alias("n_tokens")).where("n_tokens > 0")
+                       F.coalesce(F.col("n_tokens"), F.lit(0)).cast("long").alias("n_tokens"))
+    docs = stored(docs, "mix-documents").where("n_tokens > 0")  # texts are counted once
     leaves = stored(docs.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("available")), "mix-leaves")
     plan = stored(plan_budget(leaves, weights, budget, max_epochs)
                   .withColumn("whole", F.floor(F.col("tokens") / F.col("available") + 1e-9).cast("int"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mintmark.llm.frames import NULL_ID, keyed, stored
+from mintmark.llm.frames import NULL_ID, SEPARATORS, keyed, stored
 
 # Labelled documents to learn from, chosen by a hash of their ids, and terms to tell them apart by.
 MAX_EXAMPLES, MAX_TERMS = 20_000, 8_000
@@ -29,8 +29,8 @@ PRIOR_VOTES = 0.5
 
 
 def _terms(text: Column) -> Column:
-    """One row per word: its term, or an empty one."""
-    return F.explode(F.split(F.lower(text), r"[^\p{L}\p{N}]+")).alias("word")
+    """One row per word, and maybe an empty one first and last."""
+    return F.explode(F.split(F.lower(text), SEPARATORS)).alias("word")
 
 
 def _stem() -> Column:

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, StringStartsWith
 
+from mintmark.llm.frames import stored
+
 END = "\r\n\r\n"
 # Of equal payloads of at least so many bytes, one is stored.
 LEAST_SHARED = 1000
@@ -28,7 +30,7 @@ HEADERS = {"WARC-Record-ID": "record_id", "WARC-Type": "record_type", "WARC-Targ
 PUSHED = ("record_id", "record_type", "target_uri")
 
 
-def write_warc(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z", compression: str = "none") -> None:
+def write_warc(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z", compression: str = "gzip") -> None:
     """Write one record per row of ``pages`` (page_id, url, html) to a new folder of archives.
 
     A null ``html`` is an empty payload, a null ``url`` an empty target. Of records with equal payloads of at
@@ -38,8 +40,8 @@ def write_warc(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z",
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"),
                          F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"))
     pages = pages.withColumn("digest", F.sha1("payload")).withColumn("size", F.octet_length("payload"))
-    shared = (pages.where(F.col("size") >= LEAST_SHARED).groupBy("digest")
-              .agg(F.max("page_id").alias("stored"), F.count(F.lit(1)).alias("times")).where("times > 1").select("digest", "stored"))
+    shared = stored(pages.where(F.col("size") >= LEAST_SHARED).groupBy("digest")
+              .agg(F.max("page_id").alias("stored"), F.count(F.lit(1)).alias("times")).where("times > 1").select("digest", "stored"), "shared-payloads")
     joined = pages.join(shared, "digest", "left")
     revisit = F.col("stored").isNotNull() & ~F.col("stored").eqNullSafe(F.col("page_id"))
     uri = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
