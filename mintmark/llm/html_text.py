@@ -28,6 +28,7 @@ NAMES = frozenset("ad ads advert adverts advertisement advertising adsense spons
                   "signup login share sharing social related recommended recommendations comment comments disqus replies respond footer "
                   "masthead toolbar widget pagination pager search".split())
 ARTICLE = frozenset(("article", "main"))
+CONTAINERS = frozenset(("div", "section", "table", "center"))
 WORD = re.compile(r"[^a-zA-Z0-9]+|(?<=[a-z])(?=[A-Z])")
 # A tag that the end of the page cuts off.
 CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
@@ -76,9 +77,9 @@ class Lines(HTMLParser):
             self.handle_endtag("p")
         self.open.append(tag)
         part = self.parts[-1]
-        # the outermost article is one part; elsewhere each block below the body is
+        # the outermost article is one part; elsewhere each container right below the body is
         if not self.hidden and not self.articles.intersection(self.parts) and (
-                tag in ARTICLE or tag not in INLINE and len(self.open) <= 3):
+                tag in ARTICLE or tag in CONTAINERS and self.open[-2:-1] == ["body"]):
             self.last_part += 1
             part = self.last_part
             if tag in ARTICLE:

@@ -37,7 +37,7 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
         # most lines are long enough alone
         alone = before[at + 1] - before[at] >= min_words
         return F.struct(F.xxhash64(line).alias("digest"), F.hash(line).alias("digest2"), F.when(alone, 1).otherwise(F.size(on) + 1).alias("ahead"),
-                        F.when(alone, 1).otherwise(F.size(back)).alias("behind"))
+                        F.when(alone, 1).otherwise(F.size(back) + 1).alias("behind"))
 
     return (keyed(docs).select("_id", "_hash", F.filter(numbered, lambda line: line != "").alias("lines"))
             .select("_id", "_hash", "lines", counts.alias("words"))
