@@ -17,7 +17,6 @@ from mintmark.functions.prices import (
     price_shape,
     usd_lenient,
     usd_strict,
-    usd_text,
 )
 from mintmark.schema import RAW_COLUMNS, TRADE_COLUMNS, TRADE_KEY
 
@@ -123,13 +122,13 @@ def rejection_reason(raw: DataFrame) -> Column:
         .when(parse_sale_time(F.col("datetime_utc")).isNull(), "bad_time")
         .when(parse_token_id(F.col("token_id")).isNull(), "bad_token")
         .when(excluded_default(text), "excluded_price")
-        .when(usd_text(text) == "", "no_usd_price")
+        .when(usd_lenient(text).isNull(), "no_usd_price")
     )
 
 
-def quarantine_rejected_rows(raw: DataFrame) -> DataFrame:
-    """Every raw row the default cleaning drops, with the first rule it breaks."""
-    tagged = raw.select("batch_file", *RAW_COLUMNS, rejection_reason(raw).alias("reason"))
+def quarantine_rejected_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every raw row the default cleaning drops, with the first rule it breaks; ``keep`` raw columns ride along."""
+    tagged = raw.select(*keep, "batch_file", *RAW_COLUMNS, rejection_reason(raw).alias("reason"))
     row = F.struct(*[F.col(c) for c in tagged.columns])
     # a generator instead of a filter keeps the rule checks from being evaluated twice
     return tagged.select(F.explode(F.when(F.col("reason").isNotNull(), F.array(row))).alias("r")).select("r.*")

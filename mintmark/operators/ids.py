@@ -49,7 +49,8 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], out_col: str,
     offsets = counts.select(_PID, *group, "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (tagged.join(offsets, [_PID, *group], "inner")
+    # without groups the offsets are one row per partition, so the numbered rows need no second shuffle
+    return (tagged.join(offsets if group else F.broadcast(offsets), [_PID, *group], "inner")
             .withColumn(out_col, (start_col + F.col("_offset") + F.col(_LOCAL) - F.col("_first")
                                   + F.lit(1)).cast("long"))
             .drop(_PID, _LOCAL, "_first", "_offset"))

@@ -1,14 +1,14 @@
-"""Landing-order questions: which sales arrived late, and archives of each batch."""
+"""Landing-order questions: which sales arrived late, and archives of landed rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mintmark.functions.parsing import ntz_text
 from mintmark.operators.dimensions import maybe_broadcast
-from mintmark.operators.cleaning import clean_trades, dedupe_trades, quarantine_rejected_rows
+from mintmark.operators.cleaning import clean_trades, dedupe_trades
 from mintmark.schema import TRADE_COLUMNS
-from mintmark.sources.raw_batches import by_batch
 
 
 def late_trades(raw: DataFrame) -> DataFrame:
@@ -33,13 +33,11 @@ def late_trades(raw: DataFrame) -> DataFrame:
         .cast("int").alias("days_late"))
 
 
-def archive_batches(raw: DataFrame, archive_root: str) -> None:
-    """Write each batch's cleaned rows and, beside them, its quarantined rows.
+def archived(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` (with ``landed_at``) to a new archive laid out by landing month, and read them back.
 
-    Both land under ``archive_root`` partitioned by batch name, so a batch's
-    clean and rejected rows sit next to each other and add up to the batch.
+    The schema is given on reading, so an archive of no rows reads as an empty table.
     """
-    (by_batch(clean_trades(raw, keep=("batch_file",))).write.mode("append")
-     .partitionBy("batch_file").parquet(f"{archive_root}/clean"))
-    (by_batch(quarantine_rejected_rows(raw)).write.mode("append")
-     .partitionBy("batch_file").parquet(f"{archive_root}/quarantine"))
+    month = F.substring(ntz_text(F.col("landed_at")), 1, 7)
+    rows.withColumn("landed_month", month).write.partitionBy("landed_month").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

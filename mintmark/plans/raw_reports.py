@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mintmark.operators import cleaning as C
 from mintmark.operators import ownership as O
-from mintmark.operators.landing import archive_batches, late_trades as _late_trades
+from mintmark.operators.landing import archived, late_trades as _late_trades
 from mintmark.plans.inputs import latest_landed_day, raw_trades, sales
 from mintmark.plans.oracle_sql import (
     CLEAN_CTE,
@@ -52,11 +52,9 @@ NORMALIZE_USD_PRICES_SQL = f"""SELECT price AS price_text, {usd_lenient_sql('pri
 
 
 def clean_trades(spark: SparkSession, root: str) -> DataFrame:
-    """Default cleaning; every batch's clean rows are archived and read back."""
-    raw = raw_trades(spark, root)
-    archive = new_work_dir(spark, "archive")
-    archive_batches(raw, archive)
-    return spark.read.parquet(f"{archive}/clean").select(*TRADE_COLUMNS)
+    """Default cleaning; the clean rows are archived with their batch and read back."""
+    clean = C.clean_trades(raw_trades(spark, root), keep=("batch_file", "landed_at"))
+    return archived(clean, new_work_dir(spark, "clean-archive")).select(*TRADE_COLUMNS)
 
 
 CLEAN_TRADES_SQL = f"WITH {CLEAN_CTE}\nSELECT {_TRADES} FROM clean"
@@ -108,11 +106,9 @@ WHERE NOT (default_usd IS NOT DISTINCT FROM serving_usd AND default_usd IS NOT D
 
 
 def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows the default cleaning drops, written beside the cleaned batches and read back."""
-    raw = raw_trades(spark, root)
-    archive = new_work_dir(spark, "archive")
-    archive_batches(raw, archive)
-    return spark.read.parquet(f"{archive}/quarantine").select(
+    """Rows the default cleaning drops, archived with their batch and read back."""
+    rejected = C.quarantine_rejected_rows(raw_trades(spark, root), keep=("landed_at",))
+    return archived(rejected, new_work_dir(spark, "quarantine")).select(
         "batch_file", *RAW_COLUMNS, "reason")
 
 
@@ -210,7 +206,8 @@ def _day_batch(spark: SparkSession, root: str):
     """(day, deduplicated sales of the files stamped on the latest landing day, raw rows)."""
     day = latest_landed_day(spark, root)
     raw = raw_trades(spark, root)
-    batch_raw = select_daily_batch(raw, day)
+    # without any landed file there is no day, and the batch is empty
+    batch_raw = raw.where(F.lit(False)) if day is None else select_daily_batch(raw, day)
     batch = C.dedupe_trades(C.clean_trades(batch_raw, keep=("batch_file", "landed_at")))
     return day, batch, raw
 

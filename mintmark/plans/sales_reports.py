@@ -305,7 +305,7 @@ def sales_snapshot(spark: SparkSession, root: str) -> DataFrame:
         F.substring(ntz_text(F.col("sold_at")), 1, 7).alias("sale_month"))
     path = f"{new_work_dir(spark, 'sales-snapshot')}/sales.parquet"
     snapshot.write.partitionBy("sale_month").parquet(path)
-    return spark.read.parquet(path).select(*TRADE_COLUMNS, "seller", "previous_price", "profit",
+    return spark.read.schema(snapshot.schema).parquet(path).select(*TRADE_COLUMNS, "seller", "previous_price", "profit",
                                            "held_seconds")
 
 

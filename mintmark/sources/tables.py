@@ -61,10 +61,12 @@ class TableStore:
         self.base = base.rstrip("/") if base else None
 
     # -- locations -----------------------------------------------------
-    def _generation(self, name: str) -> int:
+    def _generation(self, name: str, finished: bool = True) -> int:
+        """The latest generation of a table, 0 for none; a write that was cut short never counts as finished."""
         pattern = f"{self.root}/{name}.g*.parquet"
         gens = [int(m.group(1)) for p in glob_paths(self.spark, pattern)
-                if (m := re.search(rf"/{re.escape(name)}\.g(\d+)\.parquet$", p))]
+                if (m := re.search(rf"/{re.escape(name)}\.g(\d+)\.parquet$", p))
+                and (not finished or path_exists(self.spark, f"{p}/_SUCCESS"))]
         return max(gens, default=0)
 
     def _write_location(self, name: str) -> str:
@@ -115,7 +117,7 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Make ``df`` the table's content in a new generation; nothing is deleted."""
-        target = f"{self.root}/{name}.g{self._generation(name) + 1}.parquet"
+        target = f"{self.root}/{name}.g{self._generation(name, finished=False) + 1}.parquet"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
