@@ -109,12 +109,16 @@ def remove_contamination(docs: DataFrame, items: DataFrame, n: int = 10, max_sha
     """
     found = find_contamination(docs, items, n)
     pieces = F.regexp_extract_all("text", F.lit(PIECE), F.lit(1))
-    hit = F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), hit)
     tail = F.regexp_extract("text", r"([\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*)\z", 1)
-    cleaned = F.concat(F.array_join(F.transform("kept", lambda i: F.col("pieces")[i]), ""), tail)
+    hit = F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))
+
+    def rest(pieces: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), hit)
+        return F.when(F.size(kept) >= (1 - max_share) * F.size(pieces), F.array_join(F.transform(kept, lambda i: pieces[i]), ""))
+
+    # as the argument of a function the pieces are found once per text; as a column, Spark would find them again for each word kept
+    cleaned = F.ltrim(F.concat(F.transform(F.array(pieces), rest)[0], tail))
     joined = keyed(docs, carry=True).join(found, ["_id", "_hash"], "left")
-    return (joined.withColumn("pieces", F.when(F.col("spans").isNotNull(), pieces))
-            .withColumn("kept", F.when(F.col("spans").isNotNull(), kept))
-            .where(F.col("spans").isNull() | (F.size("kept") >= (1 - max_share) * F.size("pieces")))
-            .select(*restored(docs.columns, F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.ltrim(cleaned)))))
+    return (joined.withColumn("cleaned", F.when(F.col("spans").isNotNull(), cleaned))
+            .where(F.col("spans").isNull() | F.col("cleaned").isNotNull())
+            .select(*restored(docs.columns, F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.col("cleaned")))))
