@@ -82,6 +82,15 @@ def stored_trade_keys(rebuilt: DataFrame) -> DataFrame:
     return rebuilt.select(*TRADE_KEY)
 
 
+def possible_repeats(stored: DataFrame, sales: DataFrame) -> DataFrame:
+    """Stored trades that share their hash and token with one of ``sales``.
+
+    No other stored trade can be a repeat, so only these need their names looked up.
+    """
+    keys = sales.select("transaction_hash", "token_id").distinct()
+    return stored.join(maybe_broadcast(keys), ["transaction_hash", "token_id"], "left_semi")
+
+
 def not_yet_stored(sales: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Sales whose trade key the store does not hold (exact text), late ones included."""
     return sales.join(stored_keys.select(*TRADE_KEY), list(TRADE_KEY), "left_anti")

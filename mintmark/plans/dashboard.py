@@ -101,6 +101,7 @@ def dashboard(sales_df: DataFrame, responses: DataFrame, interval: int = DEFAULT
     return out
 
 
-def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The sales page for the last seven days before the as-of time."""
-    return dashboard(sales(spark, root), read_table(spark, root, "token_responses"))
+def dashboard_refresh(spark: SparkSession, root: str, interval: int | str = DEFAULT_INTERVAL,
+                      as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The sales page for one look-back interval, by default the last seven days, before the as-of time."""
+    return dashboard(sales(spark, root), read_table(spark, root, "token_responses"), int(interval), as_of)

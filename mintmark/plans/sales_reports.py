@@ -119,8 +119,8 @@ SELECT interval::INT AS interval, rnk::INT AS rank, token_id::VARCHAR AS token_i
   WHERE s.nth > 1) WHERE rnk <= 5"""
 
 
-def token_history(spark: SparkSession, root: str) -> DataFrame:
-    return A.token_history(sales(spark, root), HISTORY_TOKEN)
+def token_history(spark: SparkSession, root: str, token: int | str = HISTORY_TOKEN) -> DataFrame:
+    return A.token_history(sales(spark, root), int(token))
 
 
 TOKEN_HISTORY_SQL = f"""WITH {SALES_CTE}, {INTERVALS_CTE}

@@ -39,7 +39,8 @@ def append_trades(store: TableStore, trades: DataFrame) -> DataFrame:
         store, {table: trades.select(F.col(column).alias(stored)) for table, column, stored in NAME_TABLES},
         {table: ("id", stored) for table, _, stored in NAME_TABLES})
     markets, actions, addresses = (store.read(t) for t, _, _ in NAME_TABLES)
-    stored_keys = D.rebuild_trades_from_store(store.read("transactions"), markets, actions, addresses)
+    stored_keys = D.rebuild_trades_from_store(
+        D.possible_repeats(store.read("transactions"), trades), markets, actions, addresses)
     fresh = D.not_yet_stored(trades, stored_keys)
     start = D.scalar_max(store.read("transactions"), "transaction_id") or 0
     numbered = D.sequence_trades(fresh, start)
@@ -68,13 +69,17 @@ def load_serving(spark: SparkSession, raw: DataFrame, store: TableStore, landing
     return append_trades(store, batch)
 
 
-def load_serving_store(spark: SparkSession, root: str) -> DataFrame:
-    """Run the daily serving load once over all landed rows against the stored tables."""
-    work = new_work_dir(spark, "serving-load")
-    store = TableStore(spark, f"{work}/store", base=root)
+def load_serving_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Run the daily serving load once over all landed rows against the stored tables.
+
+    ``store`` is a folder that keeps what this and earlier runs appended, with their landed and
+    archived batches; without it the run starts from the stored tables alone.
+    """
+    work = store or new_work_dir(spark, "serving-load")
+    tables = TableStore(spark, f"{work}/store", base=root)
     raw = raw_trades(spark, root)
     run_at = raw.agg(F.max("landed_at")).first()[0] or dt.datetime(1970, 1, 1)
-    return load_serving(spark, raw, store, f"{work}/landing", f"{work}/archive", run_at)
+    return load_serving(spark, raw, tables, f"{work}/landing", f"{work}/archive", run_at)
 
 
 LOAD_SERVING_STORE_SQL = f"""WITH {SALES_CTE},
