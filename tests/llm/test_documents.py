@@ -100,6 +100,16 @@ def test_contamination_equals_brute_force(spark):
     assert contamination_report(docs, bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_long_contaminated_text_keeps_all_other_words(spark):
+    rng = random.Random(8)
+    before, passage, after = words(rng, 20_000), words(rng, 15, "xyz"), words(rng, 10_000)
+    docs = documents(spark, [(1, ", ".join(before + passage + after) + "."), (2, " ".join(passage)), *ODD])
+    bench = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in remove_contamination(docs, bench).collect()}
+    assert clean[1] == ", ".join(before + after) + "." and 2 not in clean
+    assert clean[90] is None and clean[91] == "" and clean[92] == "  \n "
+
+
 def test_licenses(spark):
     notice = "Some text.\nLicensed under the Apache License, Version 2.0.\nMore text."
     rows = [(1, notice), (2, TEMPLATES["MIT"][2].replace("software", "work")), (3, "The licence of birds is to sing all day long."), *ODD]
