@@ -50,6 +50,31 @@ def test_warehouse_backfill_twice_appends_once(spark, odd):
     assert times.count() == 0
 
 
+def test_an_interrupted_backfill_keeps_its_days_and_goes_on_with_the_same_ids(spark, odd):
+    class Stopping(TableStore):
+        left = 2
+
+        def append(self, name, df, partition_by=None):
+            if name == "transactions_fact":
+                if not self.left:
+                    raise InterruptedError
+                self.left -= 1
+            super().append(name, df, partition_by)
+
+    days = dt.date(2024, 9, 15), dt.date(2025, 1, 31)
+    raw = read_table(spark, odd, "raw_trades")
+    whole, stopped = TableStore(spark, f"{_work()}/store", base=odd), Stopping(spark, f"{_work()}/store", base=odd)
+    load_days(raw, whole, *days)
+    with pytest.raises(InterruptedError):
+        load_days(raw, stopped, *days)
+    facts = lambda store: sorted(map(repr, store.read_appended("transactions_fact").collect()))
+    kept = facts(stopped)
+    resumed = TableStore(spark, stopped.root, base=odd)
+    load_days(raw, resumed, *days)
+    assert 0 < len(kept) < len(facts(resumed))
+    assert facts(resumed) == facts(whole)
+
+
 def test_stream_restart_reads_only_new_files(spark, odd):
     work = _work()
     raw = read_table(spark, odd, "raw_trades")
@@ -109,3 +134,20 @@ def test_stream_dedupe_restart_emits_no_key_twice(spark, odd):
     out = store.read(DEDUPED_TABLE, DEDUPED_SCHEMA)
     assert out.count() > first
     assert out.groupBy("transaction_hash", "token_id", "sold_at", "buyer").count().where("count > 1").count() == 0
+
+
+def test_daily_totals_restart_adds_late_files(spark, odd, tmp_path):
+    from mintmark.streaming.ingest import DEDUPED_SCHEMA, DEDUPED_TABLE, daily_totals_stream, dedupe_stream, latest_totals
+
+    raw = read_table(spark, odd, "raw_trades")
+    first, last = raw.agg(F.min("batch_file"), F.max("batch_file")).first()
+    unusable = raw.where(F.col("batch_file") == first).withColumns({"price": F.lit("--"), "batch_file": F.lit("raw-data/transactions_20200101_010000.csv")})
+    store = TableStore(spark, f"{tmp_path}/store")
+    for part in (unusable, raw.where(F.col("batch_file") == first), raw.where(F.col("batch_file") == last)):
+        land_batches(part, f"{tmp_path}/landing")
+        dedupe_stream(spark, f"{tmp_path}/landing", store, f"{tmp_path}/checkpoint")
+        daily_totals_stream(spark, f"{tmp_path}/store/{DEDUPED_TABLE}.parquet", f"{tmp_path}/totals", f"{tmp_path}/checkpoint-totals")
+    (tmp_path / "totals" / "epoch=999999999999" / "_temporary").mkdir(parents=True)  # a write that was cut short
+    rows = store.read(DEDUPED_TABLE, DEDUPED_SCHEMA)
+    want = rows.groupBy(F.to_date("sold_at"), "marketplace").agg(F.count("*"), F.sum("price").cast("double")).collect()
+    assert want and sorted(map(tuple, latest_totals(spark, f"{tmp_path}/totals").collect())) == sorted(map(tuple, want))
