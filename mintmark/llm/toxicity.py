@@ -1,149 +1,252 @@
 """Scores the toxicity of documents by their nearest labelled examples.
 
-Documents are TF-IDF vectors over the terms that labelled toxic documents use more than others do. The
-examples lie in an inverted index in blocks; a term's greatest weight in a block bounds what the block's
-examples can score, so most blocks are never opened, and the nearest examples are exact. Their labels vote by
-cosine similarity.
+Documents are TF-IDF vectors over the terms of the examples, in which terms that toxic documents use more than
+others do weigh more. The examples lie in an inverted index in blocks; a term's greatest weight in a block bounds
+what the block's examples can score, so blocks out of reach are never opened, and the nearest examples are exact.
+Their labels vote by cosine similarity.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmark.llm.frames import NULL_ID, SEPARATORS, keyed, stored
 
-# Labelled documents to learn from, chosen by a hash of their ids, and terms to tell them apart by.
+# Labelled documents to learn from, chosen by a hash of their ids, and terms of each kind, telling and ordinary.
 MAX_EXAMPLES, MAX_TERMS = 20_000, 8_000
 NEIGHBOURS, BLOCK = 25, 64
-# Terms are the first letters of words, which joins their forms.
-STEM = 4
+# Besides whole words, their beginnings of these lengths are terms, which joins the forms of a word.
+BEGINNINGS = range(3, 9)
+# Marks a beginning; words can't hold it.
+CUT = "-"
+# Scripts without spaces between words (Thai to Lao, Burmese, Khmer, kana, Han), where every window of these lengths is a term.
+UNSPACED = re.compile(r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF]")
+WINDOWS = range(2, 5)
 # The log-likelihood ratio that chance reaches about once in a million.
 CERTAIN = 24.0
+# How much more a telling term weighs than an ordinary one.
+TELLING_WEIGHT = 5.0
 # Votes that every document has for the share of toxic examples without any of the terms.
 PRIOR_VOTES = 0.5
+# Blocks opened one by one, best first, before the rest is judged, and the most that are then opened that way.
+FIRST_BLOCKS, FEW_BLOCKS = 4, 16
 
+_separators = re.compile(SEPARATORS)
 
-def _terms(text: Column) -> Column:
-    """One row per word, and maybe an empty one first and last."""
-    return F.explode(F.split(F.lower(text), SEPARATORS)).alias("word")
 
+def terms_of(word: str) -> list[str]:
+    """The terms that a word counts for."""
+    if UNSPACED.search(word):
+        return [word[i:i + n] for n in WINDOWS for i in range(len(word) - n + 1)] or [word]
+    return [word, *[word[:n] + CUT for n in BEGINNINGS if n < len(word)]]
 
-def _stem() -> Column:
-    return F.substring("word", 1, STEM).alias("term")
 
+def _words(text: str | None) -> Counter[str]:
+    found = Counter(_separators.split((text or "").lower()))
+    del found[""]
+    return found
 
-def telling_terms(examples: DataFrame) -> DataFrame:
-    """The terms that toxic examples use more than others, best first: ``term``.
 
-    ``examples`` has _hash, text and toxic (0 or 1). A term counts if most examples with it are toxic and chance explains its split over the two labels so
-    badly (by the log-likelihood ratio) that none of a million unrelated terms is expected to pass. Copies count once.
+def _distinct_terms(text: str | None) -> set[str]:
+    words = _words(text)
+    if UNSPACED.search(text or ""):
+        return {t for word in words for t in terms_of(word)}
+    return set(words).union(*[{word[:n] + CUT for word in words if len(word) > n} for n in BEGINNINGS])
+
+
+def known_terms(examples: DataFrame) -> DataFrame:
+    """The terms to compare documents by: ``term`` and ``telling``, MAX_TERMS of each kind at most.
+
+    ``examples`` has _hash, text and toxic (0 or 1). A term is telling if most examples with it are toxic and
+    chance explains its split over the two labels so badly (by the log-likelihood ratio) that none of a million
+    unrelated terms is expected to pass. The others are the most frequent whole words. Copies count once.
     """
-    examples = examples.dropDuplicates(["_hash"])
+    examples = examples.dropDuplicates(["_hash"]).select("toxic", "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            times, hits = Counter(), Counter()
+            for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
+                terms = _distinct_terms(text)
+                times.update(terms)
+                if toxic:
+                    hits.update(terms)
+            yield pa.RecordBatch.from_pydict({"term": pa.array(times, pa.string()), "times": pa.array(times.values(), pa.int64()),
+                                              "hits": pa.array([hits[t] for t in times], pa.int64())})
+
     total = examples.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     base = min(max((total[1] or 0) / (total[0] or 1), 1e-9), 1 - 1e-9)
-    counts = (examples.select("_hash", "toxic", _terms(F.col("text"))).select("_hash", "toxic", _stem()).where("term != ''").distinct()
-              .groupBy("term").agg(F.sum("toxic").alias("hits"), F.count(F.lit(1)).alias("times")).where((F.col("hits") > base * F.col("times")) & (2 * F.col("hits") > F.col("times"))))
+    counts = examples.mapInArrow(run, "term string, times long, hits long").groupBy("term").agg(F.sum("times").alias("times"), F.sum("hits").alias("hits"))
     part = lambda n, share: F.when(n > 0, n * F.log(n / (F.col("times") * share))).otherwise(0.0)
     gain = 2 * (part(F.col("hits"), base) + part(F.col("times") - F.col("hits"), 1 - base))
-    return counts.withColumn("gain", gain).where(F.col("gain") >= CERTAIN).orderBy(F.desc("gain"), "term").limit(MAX_TERMS).select("term")
+    telling = (F.col("hits") > base * F.col("times")) & (2 * F.col("hits") > F.col("times")) & (F.col("gain") >= CERTAIN)
+    counts = stored(counts.withColumn("gain", gain).withColumn("telling", telling).where(F.col("telling") | ~F.endswith("term", F.lit(CUT))), "terms")
+    return (counts.where("telling").orderBy(F.desc("gain"), "term").limit(MAX_TERMS)
+            .unionByName(counts.where("not telling").orderBy(F.desc("times"), "term").limit(MAX_TERMS)).select("term", "telling"))
 
 
 class BlockMaxIndex:
     """An inverted index over unit vectors that finds the examples nearest to a query by cosine."""
 
-    def __init__(self, vectors: list[dict[int, float]], terms: int):
-        self.size = len(vectors)
+    def __init__(self, vectors: Iterable[dict[int, float]], terms: int):
+        sizes, numbers, weights = [], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
+        for vector in vectors:
+            sizes.append(len(vector))
+            numbers.append(np.fromiter(vector, np.int32, len(vector)))
+            weights.append(np.fromiter(vector.values(), np.float32, len(vector)))
+        self.size = len(sizes)
         blocks = -(-self.size // BLOCK) or 1
+        # by example, for single blocks
+        self.numbers, self.weights = np.concatenate(numbers), np.concatenate(weights)
+        self.examples = np.repeat(np.arange(self.size, dtype=np.int32), sizes)
+        self.block_starts = np.searchsorted(self.examples, np.arange(blocks + 1) * BLOCK)
         self.bounds = np.zeros((terms, blocks), np.float32)
-        self.postings: list[dict[int, list[tuple[int, float]]]] = [{} for _ in range(blocks)]
-        for example, vector in enumerate(vectors):
-            block, place = divmod(example, BLOCK)
-            for term, weight in vector.items():
-                self.bounds[term, block] = max(self.bounds[term, block], weight)
-                self.postings[block].setdefault(term, []).append((place, weight))
-        self.blocks = [{t: (np.array([p for p, _ in x]), np.array([w for _, w in x])) for t, x in b.items()} for b in self.postings]
-        del self.postings
-
-    def nearest(self, query: dict[int, float], k: int) -> list[tuple[float, int]]:
+        np.maximum.at(self.bounds, (self.numbers, self.examples // BLOCK), self.weights)
+        # by term, for all blocks at once
+        order = np.argsort(self.numbers, kind="stable")
+        self.term_examples, self.term_weights = self.examples[order], self.weights[order]
+        self.term_starts = np.searchsorted(self.numbers[order], np.arange(terms + 1))
+        # terms that an eighth of the examples share are rows of a full matrix
+        common = np.flatnonzero(np.diff(self.term_starts) * 8 > self.size)
+        self.row_of = np.full(terms, -1)
+        self.row_of[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), self.size), np.float32)
+        for row, term in enumerate(common.tolist()):
+            part = slice(self.term_starts[term], self.term_starts[term + 1])
+            self.rows[row, self.term_examples[part]] = self.term_weights[part]
+
+    def _open(self, blocks: np.ndarray, query: np.ndarray, scores: np.ndarray) -> None:
+        for block in blocks.tolist():
+            part = slice(self.block_starts[block], self.block_starts[block + 1])
+            first = block * BLOCK
+            found = np.bincount(self.examples[part] - first, query[self.numbers[part]] * self.weights[part], BLOCK)
+            scores[first:first + BLOCK] = found[:self.size - first]
+
+    def _all(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        row = self.row_of[terms]
+        full = weights[row >= 0] @ self.rows[row[row >= 0]]
+        terms, weights = terms[row < 0], weights[row < 0]
+        if not len(terms):
+            return full.astype(float)
+        parts = [slice(a, b) for a, b in zip(self.term_starts[terms].tolist(), self.term_starts[terms + 1].tolist())]
+        shares = np.concatenate([self.term_weights[p] * w for p, w in zip(parts, weights)])
+        return np.bincount(np.concatenate([self.term_examples[p] for p in parts]), shares, self.size) + full
+
+    def nearest(self, query: Mapping[int, float], k: int) -> list[tuple[float, int]]:
         """The ``k`` examples of the greatest positive similarity, and all that tie with the last of them."""
-        terms = list(query)
-        limits = np.array([query[t] for t in terms], np.float32) @ self.bounds[terms] * 1.0001
-        found: list[tuple[float, int]] = []
-        least = 0.0
-        for block in np.argsort(-limits, kind="stable").tolist():
-            if limits[block] <= 0 or limits[block] < least:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in query.items():
-                if term in self.blocks[block]:
-                    places, weights = self.blocks[block][term]
-                    scores[places] += weight * weights
-            found += [(round(s, 6), block * BLOCK + i) for i, s in enumerate(scores.tolist()) if s > 0 and s >= least - 1e-6]
-            found.sort(key=lambda x: (-x[0], x[1]))
-            if len(found) > k:
-                least = found[k - 1][0]
-                found = [x for x in found if x[0] >= least]
-        return found
-
-
-def _unit(terms: list[int], counts: list[int], idf: np.ndarray) -> dict[int, float]:
+        if not query or not self.size:
+            return []
+        terms, weights = np.fromiter(query, np.int64, len(query)), np.fromiter(query.values(), np.float32, len(query))
+        limits = weights @ self.bounds[terms] * 1.0001
+        order = np.argsort(-limits, kind="stable")
+        spread, scores = np.zeros(len(self.bounds), np.float32), np.zeros(self.size)
+        spread[terms] = weights
+        self._open(order[:FIRST_BLOCKS], spread, scores)
+        least = self._last(scores, k, 0.0)
+        rest = order[FIRST_BLOCKS:]
+        rest = rest[(limits[rest] > 0) & (limits[rest] >= least - 1e-6)]
+        if len(rest) > FEW_BLOCKS:
+            scores = self._all(terms, weights)
+        else:
+            self._open(rest, spread, scores)
+        scores = np.round(scores, 6)
+        least = self._last(scores, k, least - 2e-6)
+        found = np.flatnonzero((scores > 0) & (scores >= least))
+        found = found[np.argsort(-scores[found], kind="stable")]
+        return list(zip(scores[found].tolist(), found.tolist()))
+
+    @staticmethod
+    def _last(scores: np.ndarray, k: int, least: float) -> float:
+        """The ``k``-th greatest score, of which ``least`` is a lower bound; 0 if fewer are positive."""
+        high = scores[(scores > 0) & (scores >= least)]
+        return float(np.partition(high, -k)[-k]) if len(high) >= k else 0.0
+
+
+def _unit(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> dict[int, float]:
     weights = (1 + np.log(counts)) * idf[terms]
-    return dict(zip(terms, (weights / np.linalg.norm(weights)).tolist()))
+    return dict(zip(terms.tolist(), (weights / (np.linalg.norm(weights) or 1)).tolist()))
+
+
+def _counter(listed: Mapping[str, int]):
+    """A function from a text to the numbers of its listed terms and how often each occurs."""
+    starts = {t[:BEGINNINGS[0]] for t in listed if t.endswith(CUT)}
+
+    def count(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        found: dict[int, int] = {}
+        unspaced = UNSPACED.search(text or "") is not None
+        for word, times in _words(text).items():
+            # most words have no listed beginning
+            terms = terms_of(word) if unspaced or word[:BEGINNINGS[0]] in starts else (word,)
+            for term in terms:
+                if term in listed:
+                    found[listed[term]] = found.get(listed[term], 0) + times
+        return np.fromiter(found, np.int32, len(found)), np.fromiter(found.values(), np.int32, len(found))
+
+    return count
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document of ``docs``: ``doc_id``, ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples).
 
     ``labels`` has the doc_id and toxic (0 or 1) of documents of ``docs`` to learn from; of these,
-    MAX_EXAMPLES at most are used. Rows with a null label or id teach nothing. A document with none of the telling
-    terms, such as an empty or null text, scores the share of toxic examples among its like, and has no
+    MAX_EXAMPLES at most are used. Rows with a null label or id teach nothing. A document that shares no known
+    term with any example, such as an empty or null text, scores the share of toxic examples among its like, and has no
     evidence; without any labels all scores are 0. Document frequencies count all documents.
     """
     keys = keyed(docs)
+    spark = docs.sparkSession
     chosen = stored(labels.where("toxic is not null and doc_id is not null")
                     .groupBy(F.col("doc_id").cast("long").alias("_id")).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
                     .orderBy(F.xxhash64("_id")).limit(MAX_EXAMPLES), "examples")
-    terms = stored(telling_terms(keys.join(F.broadcast(chosen), "_id")), "telling-terms")
-    listed = {row["term"]: i for i, row in enumerate(terms.collect())}  # MAX_TERMS at most
-    spark = docs.sparkSession
-    numbered = spark.createDataFrame([(t, i) for t, i in listed.items()] or [("", 0)], "term string, number int")
-    used = (keys.select("_id", "_hash", _terms(F.col("text"))).select("_id", "_hash", _stem())
-            .join(F.broadcast(numbered), "term").where("term != ''")
-            .groupBy("_id", "_hash", "number").agg(F.count(F.lit(1)).alias("times"))
-            .groupBy("_id", "_hash").agg(F.array_sort(F.collect_list(F.struct("number", F.col("times").cast("int").alias("times")))).alias("terms")))
-    used = stored(used, "telling-words")
-    idf = np.zeros(max(len(listed), 1), np.float32)
-    n_docs = keys.count()
-    for row in used.select(F.explode("terms.number").alias("number")).groupBy("number").count().collect():
-        idf[row["number"]] = np.log((1 + n_docs) / (1 + row["count"])) + 1
-    examples = chosen.join(used, "_id").select("_id", "toxic", "terms").orderBy("_id", "_hash").collect()
-    totals = chosen.agg(F.count(F.lit(1)), F.sum("toxic")).first()
-    plain = (totals[0] or 0) - len(examples)
-    prior = max(0, (totals[1] or 0) - sum(r["toxic"] for r in examples)) / plain if plain > 0 else 0.0
-    vectors = [_unit([t["number"] for t in r["terms"]], [t["times"] for t in r["terms"]], idf) for r in examples]
-    shared = spark.sparkContext.broadcast((vectors, np.array([r["toxic"] for r in examples]),
-                                           [r["_id"] for r in examples], idf))
+    rows = known_terms(keys.join(F.broadcast(chosen), "_id")).collect()  # twice MAX_TERMS at most
+    listed = spark.sparkContext.broadcast({row["term"]: i for i, row in enumerate(rows)})
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = _counter(listed.value)
+        for batch in batches:
+            found = [count(text) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_pydict({"_id": batch.column("_id"), "_hash": batch.column("_hash"),
+                                              "terms": pa.array([t.tobytes() for t, _ in found], pa.binary()),
+                                              "times": pa.array([n.tobytes() for _, n in found], pa.binary())})
+
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(listed.value) + 1, np.int64)  # the last is the number of documents
+        for batch in batches:
+            total[:-1] += np.bincount(np.frombuffer(b"".join(batch.column("terms").to_pylist()), np.int32), minlength=len(total) - 1)
+            total[-1] += len(batch)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"number": pa.array(used, pa.int64()), "n": pa.array(total[used], pa.int64())})
+
+    counts = stored(keys.mapInArrow(counted, "_id long, _hash long, terms binary, times binary"), "term-counts")
+    uses = np.zeros(len(rows) + 1)
+    for row in counts.select("terms").mapInArrow(frequencies, "number long, n long").groupBy("number").agg(F.sum("n").alias("n")).collect():
+        uses[row["number"]] = row["n"]
+    idf = (np.log((1 + uses[-1]) / (1 + uses[:-1])) + 1) * np.array([TELLING_WEIGHT if row["telling"] else 1.0 for row in rows])
+    found = sorted(counts.join(F.broadcast(chosen), "_id").collect(), key=lambda r: (r["_id"], r["_hash"]))
+    examples = [r for r in found if r["terms"]]
+    plain = [r["toxic"] for r in found if not r["terms"]]
+    prior = sum(plain) / len(plain) if plain else 0.0
+    index = BlockMaxIndex((_unit(np.frombuffer(r["terms"], np.int32), np.frombuffer(r["times"], np.int32), idf) for r in examples), len(rows))
+    shared = spark.sparkContext.broadcast((index, np.array([r["toxic"] for r in examples]), [r["_id"] for r in examples], idf))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, toxic, ids, weights = shared.value
-        index = BlockMaxIndex(vectors, len(weights))
+        index, toxic, ids, weights = shared.value
         for batch in batches:
             scores, evidence = [], []
-            for own, row in zip(batch.column("_id").to_pylist(), batch.column("terms").to_pylist()):
-                near = index.nearest(_unit([t["number"] for t in row], [t["times"] for t in row], weights), NEIGHBOURS)
+            for own, terms, times in zip(*[batch.column(c).to_pylist() for c in ("_id", "terms", "times")]):
+                near = index.nearest(_unit(np.frombuffer(terms, np.int32), np.frombuffer(times, np.int32), weights), NEIGHBOURS)
                 near = [(s, i) for s, i in near if ids[i] != own]  # an example is no evidence for itself
                 votes = sum(s for s, _ in near)
-                scores.append((sum(s * toxic[i] for s, i in near) + PRIOR_VOTES * prior) / (votes + PRIOR_VOTES))
+                scores.append(float(sum(s * toxic[i] for s, i in near) + PRIOR_VOTES * prior) / (votes + PRIOR_VOTES))
                 evidence.append([ids[i] for _, i in near[:NEIGHBOURS]])
-            yield pa.RecordBatch.from_pydict({"_id": batch.column("_id"), "_hash": batch.column("_hash"),
+            yield pa.RecordBatch.from_pydict({"doc_id": pa.array([None if i == NULL_ID else i for i in batch.column("_id").to_pylist()], pa.int64()),
                                               "score": pa.array(scores, pa.float64()), "evidence": pa.array(evidence, pa.list_(pa.int64()))})
 
-    scored = used.mapInArrow(run, "_id long, _hash long, score double, evidence array<bigint>")
-    return (keys.select("_id", "_hash").join(scored, ["_id", "_hash"], "left")
-            .select(F.when(F.col("_id") != NULL_ID, F.col("_id")).alias("doc_id"), F.coalesce("score", F.lit(float(prior))).alias("score"),
-                    F.coalesce("evidence", F.expr("cast(array() as array<bigint>)")).alias("evidence")))
+    return counts.select("_id", "terms", "times").mapInArrow(run, "doc_id long, score double, evidence array<bigint>")

@@ -17,7 +17,7 @@ from mintmark.llm.licenses import TEMPLATES, scan_licenses
 from mintmark.llm.line_dedup import dedup_lines
 from mintmark.llm.mixture import mix
 from mintmark.llm.ngram_join import similar_documents
-from mintmark.llm.toxicity import BlockMaxIndex, score_toxicity
+from mintmark.llm.toxicity import BlockMaxIndex, score_toxicity, terms_of
 from mintmark.llm.warc import page_id_of, read_warc, records, write_warc
 
 ODD = [(90, None), (91, ""), (92, "  \n "), (None, "no id here at all"), (93, "same row"), (93, "same row")]
@@ -176,6 +176,22 @@ def test_toxicity_and_language_on_held_out_documents(spark, data_dir):
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.97
 
 
+def test_toxic_documents_are_found_in_every_language(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = score_toxicity(docs, labels.where(~held)).join(labels.where(held), "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    toxic = F.col("toxic") == 1
+    rows = scored.groupBy("lang").agg(F.avg(F.when(toxic, (F.col("score") >= 0.3).cast("int"))).alias("recall"),
+                                      F.avg(F.when(~toxic, (F.col("score") >= 0.3).cast("int"))).alias("false"),
+                                      F.min(F.size("evidence")).alias("evidence")).collect()
+    assert len(rows) == 4 and all(r["recall"] >= 0.85 and r["false"] <= 0.05 and r["evidence"] > 0 for r in rows), rows
+
+
+def test_terms_of_scripts_without_spaces():
+    assert "\u574f\u4eba" in terms_of("\u4f60\u662f\u4e00\u4e2a\u574f\u4eba") and terms_of("words") == ["words", "wor-", "word-"]
+
+
 def test_models_take_odd_rows(spark):
     docs, none = documents(spark, ODD + [(94, "12 34 !")]), spark.createDataFrame([], "doc_id long, toxic int")
     assert {r["score"] for r in score_toxicity(docs, none).collect()} == {0.0}
