@@ -9,11 +9,11 @@ be named in a verdict and pass the stages that judge documents as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintmark.llm.decontaminate import remove_contamination
-from mintmark.llm.frames import stored
+from mintmark.llm.frames import NULL_ID, stored
 from mintmark.llm.jobs import MIX_WEIGHTS, not_held_out, with_domains
 from mintmark.llm.line_dedup import dedup_lines
 from mintmark.llm.mixture import mix
@@ -25,6 +25,16 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(stored(rejected.select("doc_id").where("doc_id is not null").distinct(), "rejected"), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """What tells a row from others with its id, or with none: a hash of all columns and of which are null."""
+    return F.xxhash64(*[x for c in docs.columns for x in (F.col(c), F.col(c).isNull())]).alias("_row")
+
+
+def _distinct_rows(docs: DataFrame) -> DataFrame:
+    """One of each set of equal rows: ``_id`` and ``_row``, which are never null, and the columns in ``_doc``."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("_id"), _row_key(docs), F.struct("*").alias("_doc")).dropDuplicates(["_id", "_row"])
+
+
 def _with_text(docs: DataFrame, before: DataFrame) -> DataFrame:
     """Keep the length column true to the text, and leave out documents that lost all of theirs."""
     return docs.withColumn("n_chars", F.char_length("text").cast(before.schema["n_chars"].dataType)).where(
@@ -44,8 +54,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents linked by similar word shingles, keep the one with the smallest id."""
-    return _without(docs, similar_documents(docs, k=5, percent=80).where("component_id != doc_id"))
+    """Of each group of documents linked by similar word shingles, keep the one with the smallest id; of equal rows, keep one."""
+    kept = _without(docs, similar_documents(docs, k=5, percent=80).where("component_id != doc_id"))
+    return _distinct_rows(kept).select("_doc.*")
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +67,9 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the training mix; documents of small sources appear once per epoch in which they are read."""
-    drawn = mix(with_domains(docs), MIX_WEIGHTS).select("doc_id", "domain", "epoch")
-    return docs.join(drawn, "doc_id")
+    drawn = mix(with_domains(docs, _row_key(docs)), MIX_WEIGHTS, carry=("_row",)).select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("_id"), "_row", "domain", "epoch")
+    return _distinct_rows(docs).join(drawn, ["_id", "_row"]).select("_doc.*", "domain", "epoch")
 
 
 STAGES = [

@@ -47,15 +47,15 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     return scan_licenses(_table(spark, root, "documents"), threshold=0.8)
 
 
-def with_domains(docs: DataFrame) -> DataFrame:
-    """Documents with the domain of their source and their number of words as tokens."""
+def with_domains(docs: DataFrame, *carry: Column) -> DataFrame:
+    """Documents with the domain of their source, their number of words as tokens, and the columns to ``carry``."""
     domain = F.lit("other")
     for name, sources in DOMAINS.items():
         domain = F.when(F.col("source").isin(*sources), name).otherwise(domain)
     # one word more than spaces and line breaks
     bare = F.replace(F.replace("text", F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))
     n_words = F.when(F.octet_length(bare) > 0, F.octet_length("text") - F.octet_length(bare) + 1).otherwise(0)
-    return docs.select("doc_id", domain.alias("domain"), "lang", "source", n_words.alias("n_tokens"))
+    return docs.select("doc_id", domain.alias("domain"), "lang", "source", n_words.alias("n_tokens"), *carry)
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -73,16 +73,16 @@ def plan_budget(leaves: DataFrame, weights: Mapping[tuple, float], budget: float
 
 
 def mix(docs: DataFrame, weights: Mapping[tuple, float], budget: float | None = None,
-        max_epochs: float = 4.0, seed: int = 17) -> DataFrame:
+        max_epochs: float = 4.0, seed: int = 17, carry: tuple[str, ...] = ()) -> DataFrame:
     """The documents of the mix, once per epoch in which they are taken.
 
-    ``docs`` has doc_id, domain, lang, source and ``n_tokens``. Returns those columns and ``epoch``
-    (from 0). ``weights`` maps paths, (domain,), (domain, lang) or (domain, lang, source), to weights
+    ``docs`` has doc_id, domain, lang, source and ``n_tokens``. Returns those columns, those
+    that ``carry`` names, and ``epoch`` (from 0). ``weights`` maps paths, (domain,), (domain, lang) or (domain, lang, source), to weights
     among siblings. Null names are nodes of their own. Documents without tokens are never taken. Every
     leaf comes within one document of its budget, from below. Repeated rows are taken as often as they stand.
     """
     docs = docs.select("doc_id", *[F.col(c).cast("string").alias(c) for c in LEVELS],
-                       F.coalesce(F.col("n_tokens"), F.lit(0)).cast("long").alias("n_tokens"))
+                       F.coalesce(F.col("n_tokens"), F.lit(0)).cast("long").alias("n_tokens"), *carry)
     docs = stored(docs, "mix-documents").where("n_tokens > 0")  # texts are counted once
     leaves = stored(docs.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("available")), "mix-leaves")
     plan = stored(plan_budget(leaves, weights, budget, max_epochs)
@@ -109,4 +109,4 @@ def mix(docs: DataFrame, weights: Mapping[tuple, float], budget: float | None =
     clear = rows.where(F.coalesce(~last, F.lit(True))).withColumn(
         "_more", F.coalesce(F.col("_slice") < F.col("_end")["_slice"], F.lit(True)).cast("int"))
     taken = clear.unionByName(cut).withColumn("_times", F.col("whole") + F.col("_more")).where("_times > 0")
-    return taken.select("doc_id", *LEVELS, "n_tokens", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("epoch"))
+    return taken.select("doc_id", *LEVELS, "n_tokens", *carry, F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("epoch"))
