@@ -1,7 +1,8 @@
 """Extracts the main text of web pages.
 
 A page is read as a stream of parser events and written out as lines, one per block. Menus, adverts and
-the like are left out by what their elements are or are called. Each line has a ratio of text to tags;
+the like are left out by what their elements are or are called; a name doesn't count if its element turns out to hold
+most of the page. Each line has a ratio of text to tags;
 smoothed over its neighbours, the ratios fall into two clusters, and the parts of the page that reach the
 upper one are its content. Such a part is kept whole, short lines included.
 """
@@ -20,8 +21,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
                    "strike strong sub sup time tt u var wbr img".split())
 # Elements that never hold the article's text.
-ASIDE = frozenset("nav footer aside form script style noscript template title button select textarea svg iframe object dialog menu".split())
-ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
+ASIDE = frozenset("nav footer aside script style noscript template title button select textarea svg iframe object dialog menu".split())
+ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
 # Words in classes and ids that name what surrounds an article.
 NAMES = frozenset("ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion sidebar menu nav navbar "
                   "navigation breadcrumb breadcrumbs cookie cookies consent gdpr notice banner popup modal overlay newsletter subscribe "
@@ -38,8 +39,15 @@ SPACES = re.compile(r"\s+")
 class Lines(HTMLParser):
     """Collects the lines of a page: their text, number of tags, and the part of the page they are in."""
 
-    def __init__(self) -> None:
+    def __init__(self, kept: frozenset[int] = frozenset()) -> None:
+        """``kept`` has the numbers of elements to read although their names say to leave them out."""
         super().__init__(convert_charrefs=True)
+        self.kept = kept
+        self.number = 0  # of the newest element
+        self.never = self.article = 0  # depth of the outermost element that is never read, and of the outermost article
+        self.named: list[list[int]] = []  # open elements with such names: depth, number, characters, and those in articles
+        self.wrappers: list[list[int]] = []  # the same once closed
+        self.size = self.article_size = 0
         self.open: list[str] = []
         self.hidden = 0  # depth of the outermost element left out, or 0
         self.parts = [0]  # the part each open element is in
@@ -55,16 +63,36 @@ class Lines(HTMLParser):
             self.tags = 0
         self.text.clear()
 
-    def _left_out(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+    def _close_named(self) -> None:
+        """Add up the text of elements that are no longer open."""
+        while self.named and self.named[-1][0] > len(self.open):
+            self.wrappers.append(self.named.pop())
+            if self.named:
+                self.named[-1][2] += self.wrappers[-1][2]
+                self.named[-1][3] += self.wrappers[-1][3]
+        self.never = self.never if self.never <= len(self.open) else 0
+        self.article = self.article if self.article <= len(self.open) else 0
+
+    def main_wrappers(self) -> frozenset[int]:
+        """The named elements that hold most of the page's text or of its articles."""
+        self.open.clear()
+        self._close_named()
+        return frozenset(n for _, n, size, in_articles in self.wrappers if 2 * size > self.size or 2 * in_articles > self.article_size)
+
+    def _never_read(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
         if tag in ASIDE or tag == "header" and not self.articles.intersection(self.parts):
             return True
         if tag in ARTICLE or tag in ("html", "body"):
             return False
         named = dict(attributes)
-        if (named.get("role") or "").lower() in ROLES or "hidden" in named:
-            return True
+        return (named.get("role") or "").lower() in ROLES or "hidden" in named
+
+    def _named_aside(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+        if tag in ARTICLE or tag in ("html", "body"):
+            return False
+        named = dict(attributes)
         words = WORD.split(f"{named.get('class') or ''} {named.get('id') or ''}")
-        return not NAMES.isdisjoint(w.lower() for w in words)
+        return tag == "form" or (named.get("role") or "").lower() == "form" or not NAMES.isdisjoint(w.lower() for w in words)
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if not self.hidden:
@@ -85,8 +113,18 @@ class Lines(HTMLParser):
             if tag in ARTICLE:
                 self.articles.add(part)
         self.parts.append(part)
-        if not self.hidden and self._left_out(tag, attributes):
-            self.hidden = len(self.open)
+        self.number += 1
+        if self.never:
+            return
+        if self._never_read(tag, attributes):
+            self.never = len(self.open)
+            self.hidden = self.hidden or self.never
+        elif self._named_aside(tag, attributes):
+            self.named.append([len(self.open), self.number, 0, 0])
+            if self.number not in self.kept:
+                self.hidden = self.hidden or len(self.open)
+        elif tag in ARTICLE and not self.article:
+            self.article = len(self.open)
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)
@@ -100,11 +138,20 @@ class Lines(HTMLParser):
             while self.open.pop() != tag:
                 self.parts.pop()
             self.parts.pop()
+            self._close_named()
             if self.hidden > len(self.open):
                 self.hidden = 0
                 self.tags = 0
 
     def handle_data(self, data: str) -> None:
+        if not self.never:
+            size = len(data.strip())
+            in_article = size if self.article and (not self.named or self.named[-1][0] < self.article) else 0
+            self.size += size
+            self.article_size += in_article
+            if self.named:
+                self.named[-1][2] += size
+                self.named[-1][3] += in_article
         if not self.hidden:
             self.text.append(data)
 
@@ -131,12 +178,21 @@ def threshold(values: np.ndarray) -> float:
     return border
 
 
+def _read(html: str) -> Lines:
+    """The lines of a page; it is read again if a name had hidden most of it."""
+    kept: frozenset[int] = frozenset()
+    while True:
+        parser = Lines(kept)
+        parser.feed(html)
+        parser.close()
+        parser.end_line()
+        if kept or not (kept := parser.main_wrappers()):
+            return parser
+
+
 def main_text(html: str | None) -> str:
     """The article of a page as one line; empty for an empty page or one without text of its own."""
-    parser = Lines()
-    parser.feed(CUT_TAG.sub("", html or ""))
-    parser.close()
-    parser.end_line()
+    parser = _read(CUT_TAG.sub("", html or ""))
     lines = parser.lines
     if parser.articles:
         inside = [x for x in lines if x[0] in parser.articles]

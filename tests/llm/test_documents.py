@@ -155,6 +155,14 @@ def test_html(spark):
     assert {r["page_id"]: r["n_chars"] for r in extract_text(rows).collect()} == {1: 21, 2: 0, 3: 0}
 
 
+@pytest.mark.parametrize("wrapper", ["div id='page' class='sidebar-right'", "div class='has-sidebar'", "form"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_html_wrappers_with_telling_names_keep_the_article(wrapper, tag):
+    text = "A long enough passage about rivers and their banks, and what grows there."
+    page = f"<body><{wrapper}><div class='sidebar'>Home News</div><{tag}><p>{text}</p></{tag}></{wrapper.split()[0]}><footer>f</footer></body>"
+    assert main_text(page) == text
+
+
 def test_nearest_examples_equal_brute_force():
     rng = random.Random(3)
     unit = lambda v: {t: w / sum(x * x for x in v.values()) ** 0.5 for t, w in v.items()}
