@@ -118,6 +118,15 @@ def test_licenses(spark):
     assert got[3]["license"] is None and got[90]["notices"] == [] and len(got) == 8
 
 
+def test_licence_versions_and_variants_have_their_own_names(spark):
+    gpl = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation; either version 2 of the License, or\n(at your option) any later version.")
+    rows = [(1, gpl), (2, gpl.replace("version 2", "version 3")), (3, gpl.replace("General", "Affero General").replace("version 2", "version 3")),
+            (4, "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.")]
+    got = {r["doc_id"]: r["license"] for r in scan_licenses(documents(spark, rows)).collect()}
+    assert got == {1: "GPL-2.0", 2: "GPL-3.0", 3: "AGPL-3.0", 4: "CC-BY-ND-4.0"}
+
+
 def test_mixture_keeps_its_budgets(spark):
     rows = [(i, "web" if i % 3 else "books", "en" if i % 2 else None, f"s{i % 5}", 10 + i % 7) for i in range(3000)] + [(None, "web", "en", "s1", None)]
     docs = spark.createDataFrame(rows, "doc_id long, domain string, lang string, source string, n_tokens long")
