@@ -23,6 +23,8 @@ from mintmark.llm.frames import stored
 END = "\r\n\r\n"
 # Of equal payloads of at least so many bytes, one is stored.
 LEAST_SHARED = 1000
+# Records in an archive, which one task reads.
+MOST_RECORDS = 20_000
 RECORD = ("record_id string, record_type string, target_uri string, date string, payload_digest string, payload_length long, "
           "refers_to string, payload binary")
 HEADERS = {"WARC-Record-ID": "record_id", "WARC-Type": "record_type", "WARC-Target-URI": "target_uri", "WARC-Date": "date",
@@ -35,7 +37,7 @@ def write_warc(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z",
 
     A null ``html`` is an empty payload, a null ``url`` an empty target. Of records with equal payloads of at
     least LEAST_SHARED bytes, the one with the largest page_id is a response, and the others are revisits that refer to
-    it and have no payload of their own. Rows that repeat a page_id all become records.
+    it and have no payload of their own. Rows that repeat a page_id all become records. An archive has MOST_RECORDS at most.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"),
                          F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"))
@@ -59,7 +61,7 @@ def write_warc(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z",
         field("Content-Length", F.when(revisit, F.lit("0")).otherwise(F.col("size").cast("string"))), F.lit("\r\n"))
     body = F.when(revisit, F.lit("").cast("binary")).otherwise(F.col("payload"))
     record = F.concat(header.cast("binary"), body).cast("string")
-    joined.select(record.alias("value")).write.option("lineSep", END).option("compression", compression).text(path)
+    joined.select(record.alias("value")).write.option("lineSep", END).option("compression", compression).option("maxRecordsPerFile", MOST_RECORDS).text(path)
 
 
 def page_id_of(record_id: str) -> Column:
@@ -126,10 +128,10 @@ def records(stream, wanted=lambda record: True) -> Iterator[dict]:
             buffer.extend(more)
 
     while True:
-        fill(1)
+        fill(2)
         while buffer[:2] == b"\r\n":
             del buffer[:2]
-            fill(1)
+            fill(2)
         if not buffer:
             return
         end, seen = -1, 0

@@ -155,6 +155,15 @@ def test_warc_round_trip(spark, tmp_path):
         list(records(io.BytesIO(gzip.decompress(archive)[:-30].rstrip())))
 
 
+def test_records_are_read_wherever_a_buffer_ends():
+    record = lambda size: (f"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: {size}\r\n\r\n").encode() + b"x" * size + b"\r\n\r\n"
+    border = 1 << 20
+    for offset in range(-6, 7):
+        size = border - len(record(border - 100)) + border - 100 + offset  # the first record ends about where the first buffer does
+        found = [len(r["payload"]) for r in records(io.BytesIO(record(size) + record(3) + record(0)))]
+        assert found == [size, 3, 0]
+
+
 def test_html(spark):
     page = ("<html><head><title>t</title></head><body><header>Site</header><nav>Menu</nav><article><h1>A&amp;B</h1><p>One <b>two</b>\n three."
             "<p>ok<script>var x='</p>'</script></p><div class='user-comments'>nice</div></article><footer>f</footer></body><foot")
