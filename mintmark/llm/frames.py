@@ -30,9 +30,9 @@ def restored(columns: list[str], text: Column) -> list[Column]:
     return [text.alias("text") if c == "text" else F.col(f"_rest.`{c}`") for c in columns]
 
 
-def original_id() -> Column:
-    """The document id that ``_id`` stands for."""
-    return F.when(F.col("_id") != NULL_ID, F.col("_id")).alias("doc_id")
+def original_id(column: str = "_id", name: str = "doc_id") -> Column:
+    """The document id that ``column`` stands for."""
+    return F.when(F.col(column) != NULL_ID, F.col(column)).alias(name)
 
 
 def words(text: Column) -> Column:

@@ -12,6 +12,7 @@ from mintmark.llm.language_id import identify_languages
 from mintmark.llm.licenses import scan_licenses
 from mintmark.llm.line_dedup import dedup_lines
 from mintmark.llm.mixture import mix
+from mintmark.llm.near_duplicates import near_duplicates
 from mintmark.llm.ngram_join import similar_documents
 from mintmark.llm.toxicity import score_toxicity
 from mintmark.llm.warc import page_id_of, read_warc, write_warc
@@ -68,6 +69,12 @@ def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     return similar_documents(_table(spark, root, "documents"), k=4, percent=85)
 
 
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of near duplicates, of which the one with the smallest id is kept."""
+    found = near_duplicates(_table(spark, root, "documents"), k=5, percent=85)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def _held_out(doc_id: str = "doc_id") -> Column:
     """A fixed quarter of all documents, which no model here learns from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -103,10 +110,15 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Archive every page as a WARC record in a new shared folder, and report the records as read back."""
+    """Archive every page as a WARC record in a new shared folder, and report the records as read back.
+
+    Length and digest are those of the payload that was read. A revisit has none, and names those of the record it refers to.
+    """
     folder = new_work_dir(spark, "warc")
     write_warc(_table(spark, root, "pages"), folder)
     found = read_warc(spark, folder).where(F.col("record_type").isin("response", "revisit"))
-    return found.select(page_id_of("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
-                        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), "record_type",
+    whole = F.col("record_type") == "response"
+    return found.select(page_id_of("record_id").alias("page_id"),
+                        F.when(whole, F.octet_length("payload").cast("long")).otherwise(F.col("payload_length")).alias("payload_bytes"),
+                        F.when(whole, F.sha1("payload")).otherwise(F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"), "record_type",
                         page_id_of("refers_to").alias("refers_to"), F.col("target_uri").alias("url"))
