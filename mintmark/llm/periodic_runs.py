@@ -2,8 +2,9 @@
 
 The words of many texts lie end to end. For periods from B to 2B, with B doubling, every aligned block of B
 words is compared with all its shifts in the window that follows: the sum of squared differences, by a number-theoretic
-transform over integers, is zero where the block occurs again. Each such distance is a seed that is extended, word
-by word, to both sides as far as the period holds. A repeat of three periods always holds a whole block that occurs again.
+transform over integers, is zero where the block occurs again. (A block that holds a word which does not occur again within
+reach can't, so it is not transformed.) Each such distance is a seed that is extended, word by word, to both sides as far as
+the period holds. A repeat of three periods always holds a whole block that occurs again.
 """
 
 from __future__ import annotations
@@ -103,6 +104,15 @@ def _reach(words: np.ndarray, at: np.ndarray, distance: np.ndarray, room: np.nda
     return reach
 
 
+def _next(words: np.ndarray) -> np.ndarray:
+    """How far each word is from where it occurs next; the number of all words if it doesn't."""
+    order = np.argsort(words, kind="stable")
+    apart = np.full(len(words), len(words))
+    again = words[order[1:]] == words[order[:-1]]
+    apart[order[:-1][again]] = np.diff(order)[again]
+    return apart
+
+
 def find_runs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """All repeats in texts that lie end to end, text i from ``bounds[i]`` to ``bounds[i + 1]``: start, length and period.
 
@@ -113,12 +123,14 @@ def find_runs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     # random values make unequal blocks differ by a multiple of PRIME only by chance, which the extension then notices
     values = np.random.default_rng(11).integers(0, PRIME, int(words.max(initial=0)) + 1)[words]
     runs = np.zeros((0, 3), np.int64)
+    apart_next = _next(words)
     size = FIRST_BLOCK
     while LEAST_PERIODS * size <= lengths.max(initial=0):
         low = 1 if size == FIRST_BLOCK else size
         starts = np.arange(0, len(words) - size + 1, size)
         least = max(LEAST_WORDS, LEAST_PERIODS * low)
-        starts = starts[lengths[texts[starts]] >= least]
+        farthest = apart_next[:len(starts) * size].reshape(-1, size).max(axis=1, initial=0)
+        starts = starts[(lengths[texts[starts]] >= least) & (farthest < 2 * size)]
         block, distance = recurrences(values, starts, size, low, 2 * size)
         at = starts[block]
         # what lies inside a repeat of a shorter period has a multiple of that as its own
