@@ -9,7 +9,6 @@ vocabulary, which removes the filter's errors.
 from __future__ import annotations
 
 import re
-import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,16 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmark.llm.frames import stored
-from mintmark.llm.shingles import mixed
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
-_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Words counted in a task before their counts are sent on.
 COUNTED = 200_000
 # 64-bit blocks per word, and the most that all filters have together (32 MB). A larger vocabulary fills them
 # more, so that more edits go to the join; results stay the same.
 BLOCKS_PER_WORD, MAX_BLOCKS = 0.5, 1 << 22
-BITS = 5
+# The bits that words can set in their block: five, or fewer where two are the same.
+_MASKS = np.bitwise_or.reduce(np.uint64(1) << np.random.default_rng(5).integers(0, 64, (4096, 5), dtype=np.uint64), axis=1)
 # Filter blocks sent to the driver in one row.
 CHUNK = 1 << 13
 _FACTOR = 0x9E3779B97F4A7C15
@@ -44,8 +42,8 @@ def count_words(docs: DataFrame, least_length: int = 5, least_times: int = 3) ->
 
         total: Counter[str] = Counter()
         for batch in batches:
-            for text in batch.column("text"):
-                total.update(LETTERS.findall((text.as_py() or "").translate(_LOWER)))
+            for text in batch.column("text").cast(pa.binary()).to_pylist():
+                total.update(LETTERS.findall((text or b"").lower().decode()))  # bytes lower A-Z only
                 if len(total) > COUNTED:
                     yield sent()
                     total.clear()
@@ -75,11 +73,9 @@ def _sums(letters: np.ndarray) -> np.ndarray:
 
 def _slots(sums: np.ndarray, first: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The block of each word among the ``size`` blocks from ``first`` on, and its bits in there."""
-    h = mixed(sums)
-    bits = np.zeros(len(h), np.uint64)
-    for i in range(BITS):
-        bits |= np.uint64(1) << ((h >> np.uint64(6 * i)) & np.uint64(63))
-    return first + ((h >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64), bits
+    h = (sums ^ (sums >> np.uint64(29))) * np.uint64(_FACTOR)
+    place = (h >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)
+    return first + place.view(np.int64), _MASKS[(h >> np.uint64(16)) & np.uint64(len(_MASKS) - 1)]
 
 
 def _filters(words: DataFrame) -> tuple[np.ndarray, dict[int, tuple[int, int]]]:
