@@ -6,8 +6,8 @@
 2. Bands of the signature are buckets. Two sets of 85 % similarity share none of them about once in 400 million times,
    of 80 % once in 300,000.
 3. In each bucket the most typical set is compared with one set of every component there, as long as that joins some.
-   Where components still meet, their members are compared if sizes and one-bit sketches allow a link. All comparisons
-   use the full sets, so every link is real, and no step lists the pairs of a group of copies.
+   Where components still meet, their members are compared if sizes, one-bit sketches and the number of shingles that no other
+   of them has allow a link. All comparisons use the full sets, so every link is real, and no step lists the pairs of a group of copies.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from mintmark.llm.shingles import mixed, shingle_sets
 
 PLACES, BANDS, ROWS = 256, 42, 6
 # Standard deviations by which the sketches of linked sets may differ more than expected.
-SLACK = 8
+SLACK = 6
 # Shingles whose ranks are drawn at once.
 SLICE = 1 << 18
 _STEP = 0x9E3779B97F4A7C15
@@ -95,11 +95,21 @@ def _signed(k: int, percent: int):
 
 
 def _likely(percent: int) -> Column:
-    """Whether the sets of x and y can be linked, by their sizes and sketches."""
+    """Whether the sets of x and y can be linked, by their sizes, lonely shingles and sketches."""
     differ = (100 - percent) / 200  # of the bits of two sets on the threshold
     most = PLACES * differ + SLACK * (PLACES * differ * (1 - differ)) ** 0.5
     bits = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(PLACES // 64))
-    return (100 * F.col("x.n") >= percent * F.col("y.n")) & (100 * F.col("y.n") >= percent * F.col("x.n")) & (bits <= most)
+    x, y = F.col("x.n") - F.col("x.lonely"), F.col("y.n") - F.col("y.lonely")
+    return (100 * F.least(x, y) >= percent * (F.col("x.lonely") + F.col("y.lonely") + F.greatest(x, y))) & (bits <= most)
+
+
+def _lonely(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """How many shingles of each of ``nodes`` no other of them has: ``node`` and ``lonely``."""
+    names = [F.xxhash64("node", F.lit(i)).alias(f"name{i}") for i in range(2)]
+    single = (sets.join(nodes, "node").select(*names, F.explode("shingles").alias("shingle")).groupBy("shingle")
+              .agg(F.count(F.lit(1)).alias("times"), *[F.min(f"name{i}").alias(f"name{i}") for i in range(2)]).where("times = 1"))
+    counts = single.groupBy("name0", "name1").agg(F.count(F.lit(1)).alias("lonely"))
+    return nodes.select("node", *names).join(counts, ["name0", "name1"], "left").select("node", F.coalesce("lonely", F.lit(0)).alias("lonely"))
 
 
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 85) -> DataFrame:
@@ -138,7 +148,9 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 85) -> DataFrame
         if not links.take(1):
             break
         roots = components(roots.toDF("a", "b").union(links))
-    side = at.join(centres.select("bucket"), "bucket").join(placed.drop("typical"), "node")
+    meeting = stored(at.join(centres.select("bucket"), "bucket"), "meeting")
+    lonely = stored(_lonely(sets, meeting.select("node").distinct()), "lonely")
+    side = meeting.join(placed.drop("typical").join(lonely, "node"), "node")
     rest = (side.alias("x").join(side.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root")) & _likely(percent))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
