@@ -1,27 +1,34 @@
 """Scores the toxicity of documents by their nearest labelled examples.
 
-Documents are TF-IDF vectors over the terms of the examples, in which terms that toxic documents use more than
-others do weigh more. The examples lie in an inverted index in blocks; a term's greatest weight in a block bounds
-what the block's examples can score, so blocks out of reach are never opened, and the nearest examples are exact.
-Their labels vote by cosine similarity.
+Documents are TF-IDF vectors over all terms of the examples. A term weighs more the less chance explains how it is split over
+toxic and other examples. Similar examples lie next to each other in small blocks. For terms that few examples have,
+an inverted index gives exact shares of all similarities; for the others, the greatest weight in a block bounds what its
+examples can add, and only blocks that can still hold one of the nearest are opened. Their labels vote by cosine similarity.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmark.llm.frames import NULL_ID, SEPARATORS, keyed, stored
 
-# Labelled documents to learn from, chosen by a hash of their ids, and terms of each kind, telling and ordinary.
-MAX_EXAMPLES, MAX_TERMS = 20_000, 8_000
-NEIGHBOURS, BLOCK = 25, 64
+# Labelled documents to learn from, chosen by a hash.
+MAX_EXAMPLES = 3_000
+NEIGHBOURS, BLOCK = 10, 8
+# Terms that more than one in so many examples have are bounded by blocks.
+COMMON = 16
+# Blocks opened before the others are judged, and documents that look for their neighbours together.
+FIRST_BLOCKS, QUERIES = 8, 256
 # Besides whole words, their beginnings of these lengths are terms, which joins the forms of a word.
 BEGINNINGS = range(3, 9)
 # Marks a beginning; words can't hold it.
@@ -29,219 +36,242 @@ CUT = "-"
 # Scripts without spaces between words (Thai to Lao, Burmese, Khmer, kana, Han), where every window of these lengths is a term.
 UNSPACED = re.compile(r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF]")
 WINDOWS = range(2, 5)
-# The log-likelihood ratio that chance reaches about once in a million.
-CERTAIN = 24.0
-# How much more a telling term weighs than an ordinary one.
-TELLING_WEIGHT = 5.0
-# Votes that every document has for the share of toxic examples without any of the terms.
-PRIOR_VOTES = 0.5
-# Blocks opened one by one, best first, before the rest is judged, and the most that are then opened that way.
-FIRST_BLOCKS, FEW_BLOCKS = 4, 16
+# Votes that every document has for the share of toxic examples.
+PRIOR_VOTES = 0.05
+# The log-likelihood ratio that chance alone reaches for one term in twenty, and the weight that such terms keep.
+CHANCE, LEAST_WEIGHT = 3.84, 0.1
+# Words whose terms a task remembers.
+REMEMBERED = 300_000
 
 _separators = re.compile(SEPARATORS)
 
 
 def terms_of(word: str) -> list[str]:
     """The terms that a word counts for."""
-    if UNSPACED.search(word):
+    if not word.isascii() and UNSPACED.search(word):
         return [word[i:i + n] for n in WINDOWS for i in range(len(word) - n + 1)] or [word]
     return [word, *[word[:n] + CUT for n in BEGINNINGS if n < len(word)]]
 
 
-def _words(text: str | None) -> Counter[str]:
-    found = Counter(_separators.split((text or "").lower()))
-    del found[""]
-    return found
+class Terms:
+    """Numbers the terms of texts; with ``listed``, only those it has."""
+
+    def __init__(self, listed: dict[str, int] | None = None):
+        self.open, self.listed = listed is None, {} if listed is None else listed
+        self.words: dict[str, list[int]] = {}
+
+    def _numbers(self, word: str) -> list[int]:
+        if self.open:
+            return [self.listed.setdefault(t, len(self.listed)) for t in terms_of(word)]
+        if word.isascii() or not UNSPACED.search(word):
+            found = [self.listed[word]] if word in self.listed else []
+            for n in BEGINNINGS:
+                number = self.listed.get(word[:n] + CUT) if n < len(word) else None
+                if number is None:  # then no longer beginning is listed
+                    break
+                found.append(number)
+            return found
+        return [self.listed[t] for t in terms_of(word) if t in self.listed]
+
+    def _found(self, words: Iterable[str]) -> list[list[int]]:
+        """The numbers of the terms of each word."""
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        known = self.words
+        return [known[word] if word in known else known.setdefault(word, self._numbers(word) if word else []) for word in words]
+
+    def distinct(self, text: str | None) -> np.ndarray:
+        """The numbers of a text's terms."""
+        return np.unique(np.fromiter(chain.from_iterable(self._found(set(_separators.split((text or "").lower())))), np.int32))
+
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of a text's terms in order, and how often each occurs."""
+        words = Counter(_separators.split((text or "").lower()))
+        found = self._found(words)
+        times = np.repeat(np.fromiter(words.values(), np.int32, len(words)), np.fromiter(map(len, found), np.int32, len(found)))
+        numbers, place = np.unique(np.fromiter(chain.from_iterable(found), np.int32), return_inverse=True)
+        return numbers, np.bincount(place, times, len(numbers))
 
 
-def _distinct_terms(text: str | None) -> set[str]:
-    words = _words(text)
-    if UNSPACED.search(text or ""):
-        return {t for word in words for t in terms_of(word)}
-    return set(words).union(*[{word[:n] + CUT for word in words if len(word) > n} for n in BEGINNINGS])
+class BlockMaxIndex:
+    """An index over unit vectors that finds the examples nearest to a query by cosine."""
+
+    def __init__(self, vectors: Iterable[tuple[np.ndarray, np.ndarray]], terms: int):
+        """``vectors`` are pairs of term numbers below ``terms`` and their weights."""
+        vectors = list(vectors)
+        self.size = len(vectors)
+        self.order = np.arange(self.size)
+        self._lay_out(vectors, terms)
+        # with each leader, those that resemble it most
+        leaders = [vectors[i] for i in range(0, self.size, max(1, self.size // 64))]
+        if leaders:
+            shares, common = self._shares(leaders)
+            likeness = (shares + common @ self.rows.T)[:, :self.size].T
+            self.order = np.lexsort((-likeness.max(axis=1), likeness.argmax(axis=1)))
+            self._lay_out([vectors[i] for i in self.order], terms)
+
+    @classmethod
+    def restored(cls, parts: dict) -> BlockMaxIndex:
+        """The index that had these attributes."""
+        index = cls.__new__(cls)
+        vars(index).update(parts)
+        return index
+
+    def _lay_out(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int) -> None:
+        numbers = np.concatenate([np.zeros(0, np.int32), *[n for n, _ in vectors]])
+        weights = np.concatenate([np.zeros(0, np.float32), *[w for _, w in vectors]]).astype(np.float32)
+        examples = np.repeat(np.arange(self.size, dtype=np.int32), [len(n) for n, _ in vectors])
+        times = np.bincount(numbers, minlength=terms)
+        common = np.flatnonzero(times * COMMON > self.size)
+        self.column = np.full(terms, -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        blocks = -(-self.size // BLOCK)
+        self.rows = np.zeros((blocks * BLOCK, len(common)), np.float32)
+        full = self.column[numbers] >= 0
+        self.rows[examples[full], self.column[numbers[full]]] = weights[full]
+        self.bounds = self.rows.reshape(blocks, BLOCK, len(common)).max(axis=1, initial=0)
+        numbers, examples, weights = numbers[~full], examples[~full], weights[~full]
+        order = np.argsort(numbers, kind="stable")
+        self.examples, self.weights = examples[order], weights[order]
+        self.starts = np.searchsorted(numbers[order], np.arange(terms + 1)).astype(np.int32)
+
+    def _rare(self, numbers: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The share of the rare terms in the similarity to each example."""
+        first, lengths = self.starts[numbers], self.starts[numbers + 1] - self.starts[numbers]
+        at = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        return np.bincount(self.examples[at], self.weights[at] * np.repeat(weights, lengths), len(self.rows)).astype(np.float32)
+
+    def _shares(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """A row per query: the shares of the rare terms in all similarities, and the weights of the common terms."""
+        scores, common = np.zeros((len(queries), len(self.rows)), np.float32), np.zeros((len(queries), self.rows.shape[1]), np.float32)
+        for i, (numbers, weights) in enumerate(queries):
+            column = self.column[numbers]
+            common[i, column[column >= 0]] = weights[column >= 0]
+            scores[i] = self._rare(numbers[column < 0], weights[column < 0])
+        return scores, common
+
+    def _open(self, wanted: np.ndarray, scores: np.ndarray, common: np.ndarray) -> None:
+        """Complete the similarities of queries to the blocks that they want; each block is read once for all of them."""
+        for block in np.flatnonzero(wanted.any(axis=0)).tolist():
+            queries, part = np.flatnonzero(wanted[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+            scores[queries, part] += common[queries] @ self.rows[part].T
+
+    def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> tuple[list[list[tuple[float, int]]], float]:
+        """For each query the ``k`` examples of the greatest positive similarity, and all that tie with the last; and the share of blocks opened."""
+        if not queries or not self.size:
+            return [[] for _ in queries], 0.0
+        scores, common = self._shares(queries)
+        limits = scores.reshape(len(queries), -1, BLOCK).max(axis=2) + common @ self.bounds.T + 1e-4
+        # a part of a similarity is a lower bound of it, so the k-th greatest so far can only grow
+        last = lambda: np.partition(scores, -k, axis=1)[:, -k:][:, :1] if scores.shape[1] > k else np.zeros((len(queries), 1), np.float32)
+        opened = limits >= np.partition(limits, -min(FIRST_BLOCKS, limits.shape[1]), axis=1)[:, -min(FIRST_BLOCKS, limits.shape[1])][:, None]
+        self._open(opened, scores, common)
+        more = ~opened & (limits >= last())
+        self._open(more, scores, common)
+        opened |= more
+        scores[~np.repeat(opened, BLOCK, axis=1)] = 0
+        scores = np.round(scores, 5)
+        found = []
+        for row, least in zip(scores, last()[:, 0]):
+            kept = np.flatnonzero((row > 0) & (row >= least))
+            kept = kept[np.argsort(-row[kept], kind="stable")]
+            found.append(list(zip(row[kept].tolist(), self.order[kept].tolist())))
+        return found, float(opened.mean())
+
+
+def _unit(terms: np.ndarray, times: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found = (1 + np.log(times)) * weights[terms]
+    return terms, (found / (np.linalg.norm(found) or 1)).astype(np.float32)
+
+
+def telling(vectors: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, terms: int) -> np.ndarray:
+    """A weight per term: the square root of how far its log-likelihood ratio, which tells how badly chance explains its
+    split over toxic and other examples, exceeds what chance reaches.
+    """
+    numbers = np.concatenate([np.zeros(0, np.int32), *[n for n, _ in vectors]])
+    times = np.bincount(numbers, minlength=terms).astype(float)
+    hits = np.bincount(numbers, np.repeat(toxic, [len(n) for n, _ in vectors]), terms)
+    share = min(max(toxic.mean() if len(toxic) else 0, 1e-9), 1 - 1e-9)
+    part = lambda n, share: n * np.log(np.maximum(n, 1) / (np.maximum(times, 1) * share))
+    return np.sqrt(np.maximum(0, 2 * (part(hits, share) + part(times - hits, 1 - share)) - CHANCE)) + LEAST_WEIGHT
 
 
-def known_terms(examples: DataFrame) -> DataFrame:
-    """The terms to compare documents by: ``term`` and ``telling``, MAX_TERMS of each kind at most.
+def _model(shared: Broadcast):
+    """What was learned, unpacked once per worker."""
+    value = shared.value
+    if "model" not in value:
+        value["model"] = pickle.loads(value["packed"])
+    return value["model"]
 
-    ``examples`` has _hash, text and toxic (0 or 1). A term is telling if most examples with it are toxic and
-    chance explains its split over the two labels so badly (by the log-likelihood ratio) that none of a million
-    unrelated terms is expected to pass. The others are the most frequent whole words. Copies count once.
-    """
-    examples = examples.dropDuplicates(["_hash"]).select("toxic", "text")
+
+def _packed(rows: DataFrame, learn) -> Broadcast:
+    """What ``learn`` makes of all batches of a small table; one task runs it, and the driver only passes it on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            times, hits = Counter(), Counter()
-            for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
-                terms = _distinct_terms(text)
-                times.update(terms)
-                if toxic:
-                    hits.update(terms)
-            yield pa.RecordBatch.from_pydict({"term": pa.array(times, pa.string()), "times": pa.array(times.values(), pa.int64()),
-                                              "hits": pa.array([hits[t] for t in times], pa.int64())})
-
-    total = examples.agg(F.count(F.lit(1)), F.sum("toxic")).first()
-    base = min(max((total[1] or 0) / (total[0] or 1), 1e-9), 1 - 1e-9)
-    counts = examples.mapInArrow(run, "term string, times long, hits long").groupBy("term").agg(F.sum("times").alias("times"), F.sum("hits").alias("hits"))
-    part = lambda n, share: F.when(n > 0, n * F.log(n / (F.col("times") * share))).otherwise(0.0)
-    gain = 2 * (part(F.col("hits"), base) + part(F.col("times") - F.col("hits"), 1 - base))
-    telling = (F.col("hits") > base * F.col("times")) & (2 * F.col("hits") > F.col("times")) & (F.col("gain") >= CERTAIN)
-    counts = stored(counts.withColumn("gain", gain).withColumn("telling", telling).where(F.col("telling") | ~F.endswith("term", F.lit(CUT))), "terms")
-    return (counts.where("telling").orderBy(F.desc("gain"), "term").limit(MAX_TERMS)
-            .unionByName(counts.where("not telling").orderBy(F.desc("times"), "term").limit(MAX_TERMS)).select("term", "telling"))
+        yield pa.RecordBatch.from_pydict({"packed": pa.array([pickle.dumps(learn(batches))], pa.binary())})
 
+    packed = rows.coalesce(1).mapInArrow(run, "packed binary").first()
+    # an empty table has no task
+    return rows.sparkSession.sparkContext.broadcast({"packed": bytes(packed[0]) if packed else pickle.dumps(learn(iter(())))})
 
-class BlockMaxIndex:
-    """An inverted index over unit vectors that finds the examples nearest to a query by cosine."""
-
-    def __init__(self, vectors: Iterable[dict[int, float]], terms: int):
-        sizes, numbers, weights = [], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
-        for vector in vectors:
-            sizes.append(len(vector))
-            numbers.append(np.fromiter(vector, np.int32, len(vector)))
-            weights.append(np.fromiter(vector.values(), np.float32, len(vector)))
-        self.size = len(sizes)
-        blocks = -(-self.size // BLOCK) or 1
-        # by example, for single blocks
-        self.numbers, self.weights = np.concatenate(numbers), np.concatenate(weights)
-        self.examples = np.repeat(np.arange(self.size, dtype=np.int32), sizes)
-        self.block_starts = np.searchsorted(self.examples, np.arange(blocks + 1) * BLOCK)
-        self.bounds = np.zeros((terms, blocks), np.float32)
-        np.maximum.at(self.bounds, (self.numbers, self.examples // BLOCK), self.weights)
-        # by term, for all blocks at once
-        order = np.argsort(self.numbers, kind="stable")
-        self.term_examples, self.term_weights = self.examples[order], self.weights[order]
-        self.term_starts = np.searchsorted(self.numbers[order], np.arange(terms + 1))
-        # terms that an eighth of the examples share are rows of a full matrix
-        common = np.flatnonzero(np.diff(self.term_starts) * 8 > self.size)
-        self.row_of = np.full(terms, -1)
-        self.row_of[common] = np.arange(len(common))
-        self.rows = np.zeros((len(common), self.size), np.float32)
-        for row, term in enumerate(common.tolist()):
-            part = slice(self.term_starts[term], self.term_starts[term + 1])
-            self.rows[row, self.term_examples[part]] = self.term_weights[part]
-
-    def _open(self, blocks: np.ndarray, query: np.ndarray, scores: np.ndarray) -> None:
-        for block in blocks.tolist():
-            part = slice(self.block_starts[block], self.block_starts[block + 1])
-            first = block * BLOCK
-            found = np.bincount(self.examples[part] - first, query[self.numbers[part]] * self.weights[part], BLOCK)
-            scores[first:first + BLOCK] = found[:self.size - first]
-
-    def _all(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        row = self.row_of[terms]
-        full = weights[row >= 0] @ self.rows[row[row >= 0]]
-        terms, weights = terms[row < 0], weights[row < 0]
-        if not len(terms):
-            return full.astype(float)
-        parts = [slice(a, b) for a, b in zip(self.term_starts[terms].tolist(), self.term_starts[terms + 1].tolist())]
-        shares = np.concatenate([self.term_weights[p] * w for p, w in zip(parts, weights)])
-        return np.bincount(np.concatenate([self.term_examples[p] for p in parts]), shares, self.size) + full
-
-    def nearest(self, query: Mapping[int, float], k: int) -> list[tuple[float, int]]:
-        """The ``k`` examples of the greatest positive similarity, and all that tie with the last of them."""
-        if not query or not self.size:
-            return []
-        terms, weights = np.fromiter(query, np.int64, len(query)), np.fromiter(query.values(), np.float32, len(query))
-        limits = weights @ self.bounds[terms] * 1.0001
-        order = np.argsort(-limits, kind="stable")
-        spread, scores = np.zeros(len(self.bounds), np.float32), np.zeros(self.size)
-        spread[terms] = weights
-        self._open(order[:FIRST_BLOCKS], spread, scores)
-        least = self._last(scores, k, 0.0)
-        rest = order[FIRST_BLOCKS:]
-        rest = rest[(limits[rest] > 0) & (limits[rest] >= least - 1e-6)]
-        if len(rest) > FEW_BLOCKS:
-            scores = self._all(terms, weights)
-        else:
-            self._open(rest, spread, scores)
-        scores = np.round(scores, 6)
-        least = self._last(scores, k, least - 2e-6)
-        found = np.flatnonzero((scores > 0) & (scores >= least))
-        found = found[np.argsort(-scores[found], kind="stable")]
-        return list(zip(scores[found].tolist(), found.tolist()))
-
-    @staticmethod
-    def _last(scores: np.ndarray, k: int, least: float) -> float:
-        """The ``k``-th greatest score, of which ``least`` is a lower bound; 0 if fewer are positive."""
-        high = scores[(scores > 0) & (scores >= least)]
-        return float(np.partition(high, -k)[-k]) if len(high) >= k else 0.0
-
-
-def _unit(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> dict[int, float]:
-    weights = (1 + np.log(counts)) * idf[terms]
-    return dict(zip(terms.tolist(), (weights / (np.linalg.norm(weights) or 1)).tolist()))
-
-
-def _counter(listed: Mapping[str, int]):
-    """A function from a text to the numbers of its listed terms and how often each occurs."""
-    starts = {t[:BEGINNINGS[0]] for t in listed if t.endswith(CUT)}
-
-    def count(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        found: dict[int, int] = {}
-        unspaced = UNSPACED.search(text or "") is not None
-        for word, times in _words(text).items():
-            # most words have no listed beginning
-            terms = terms_of(word) if unspaced or word[:BEGINNINGS[0]] in starts else (word,)
-            for term in terms:
-                if term in listed:
-                    found[listed[term]] = found.get(listed[term], 0) + times
-        return np.fromiter(found, np.int32, len(found)), np.fromiter(found.values(), np.int32, len(found))
-
-    return count
+
+def _learned(batches: Iterator[pa.RecordBatch]):
+    """The terms of the examples, each example's numbers and times, its label and its id."""
+    terms, vectors, toxic, ids = Terms(), [], [], []
+    for batch in batches:
+        vectors += [terms.count(text) for text in batch.column("text").to_pylist()]
+        toxic += batch.column("toxic").to_pylist()
+        ids += batch.column("_id").to_pylist()
+    return terms.listed, vectors, np.array(toxic, float), ids
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document of ``docs``: ``doc_id``, ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples).
 
     ``labels`` has the doc_id and toxic (0 or 1) of documents of ``docs`` to learn from; of these,
-    MAX_EXAMPLES at most are used. Rows with a null label or id teach nothing. A document that shares no known
-    term with any example, such as an empty or null text, scores the share of toxic examples among its like, and has no
+    MAX_EXAMPLES different texts at most are used. Rows with a null label or id teach nothing. A document that shares no
+    term with any example, such as an empty or null text, scores the share of toxic examples, and has no
     evidence; without any labels all scores are 0. Document frequencies count all documents.
     """
     keys = keyed(docs)
-    spark = docs.sparkSession
     chosen = stored(labels.where("toxic is not null and doc_id is not null")
                     .groupBy(F.col("doc_id").cast("long").alias("_id")).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-                    .orderBy(F.xxhash64("_id")).limit(MAX_EXAMPLES), "examples")
-    rows = known_terms(keys.join(F.broadcast(chosen), "_id")).collect()  # twice MAX_TERMS at most
-    listed = spark.sparkContext.broadcast({row["term"]: i for i, row in enumerate(rows)})
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _counter(listed.value)
-        for batch in batches:
-            found = [count(text) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_pydict({"_id": batch.column("_id"), "_hash": batch.column("_hash"),
-                                              "terms": pa.array([t.tobytes() for t, _ in found], pa.binary()),
-                                              "times": pa.array([n.tobytes() for _, n in found], pa.binary())})
+                    .orderBy(F.xxhash64("_id")).limit(2 * MAX_EXAMPLES), "labels")
+    examples = (keys.join(F.broadcast(chosen), "_id").groupBy("_hash").agg(F.min("_id").alias("_id"), F.max("toxic").alias("toxic"), F.first("text").alias("text"))
+                .orderBy(F.xxhash64("_id"), "_hash").limit(MAX_EXAMPLES).select("_id", "toxic", "text"))
+    learned = _packed(stored(examples, "examples"), _learned)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(listed.value) + 1, np.int64)  # the last is the number of documents
+        terms = Terms(_model(learned)[0])
+        total = np.zeros(len(terms.listed) + 1, np.int64)  # the last is the number of documents
         for batch in batches:
-            total[:-1] += np.bincount(np.frombuffer(b"".join(batch.column("terms").to_pylist()), np.int32), minlength=len(total) - 1)
+            for text in batch.column("text").to_pylist():
+                total[terms.distinct(text)] += 1
             total[-1] += len(batch)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"number": pa.array(used, pa.int64()), "n": pa.array(total[used], pa.int64())})
 
-    counts = stored(keys.mapInArrow(counted, "_id long, _hash long, terms binary, times binary"), "term-counts")
-    uses = np.zeros(len(rows) + 1)
-    for row in counts.select("terms").mapInArrow(frequencies, "number long, n long").groupBy("number").agg(F.sum("n").alias("n")).collect():
-        uses[row["number"]] = row["n"]
-    idf = (np.log((1 + uses[-1]) / (1 + uses[:-1])) + 1) * np.array([TELLING_WEIGHT if row["telling"] else 1.0 for row in rows])
-    found = sorted(counts.join(F.broadcast(chosen), "_id").collect(), key=lambda r: (r["_id"], r["_hash"]))
-    examples = [r for r in found if r["terms"]]
-    plain = [r["toxic"] for r in found if not r["terms"]]
-    prior = sum(plain) / len(plain) if plain else 0.0
-    index = BlockMaxIndex((_unit(np.frombuffer(r["terms"], np.int32), np.frombuffer(r["times"], np.int32), idf) for r in examples), len(rows))
-    shared = spark.sparkContext.broadcast((index, np.array([r["toxic"] for r in examples]), [r["_id"] for r in examples], idf))
+    def index(batches: Iterator[pa.RecordBatch]):
+        listed, vectors, toxic, ids = _model(learned)
+        uses = np.zeros(len(listed) + 1)
+        for batch in batches:
+            uses[batch.column("number").to_numpy()] = batch.column("n").to_numpy()
+        weights = np.log((1 + uses[-1]) / (1 + uses[:-1])) * telling(vectors, toxic, len(listed))
+        return listed, weights, vars(BlockMaxIndex((_unit(*v, weights) for v in vectors), len(listed))), toxic, ids
+
+    uses = keys.select("text").mapInArrow(frequencies, "number long, n long").groupBy("number").agg(F.sum("n").alias("n"))
+    shared = _packed(stored(uses, "document-frequencies"), index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, toxic, ids, weights = shared.value
+        listed, weights, parts, toxic, ids = _model(shared)
+        index = BlockMaxIndex.restored(parts)
+        terms, prior = Terms(listed), float(toxic.mean()) if len(toxic) else 0.0
         for batch in batches:
             scores, evidence = [], []
-            for own, terms, times in zip(*[batch.column(c).to_pylist() for c in ("_id", "terms", "times")]):
-                near = index.nearest(_unit(np.frombuffer(terms, np.int32), np.frombuffer(times, np.int32), weights), NEIGHBOURS)
+            texts = batch.column("text")
+            found = (near for first in range(0, len(texts), QUERIES)
+                     for near in index.nearest([_unit(*terms.count(t), weights) for t in texts.slice(first, QUERIES).to_pylist()], NEIGHBOURS + 1)[0])
+            for own, near in zip(batch.column("_id").to_pylist(), found):
                 near = [(s, i) for s, i in near if ids[i] != own]  # an example is no evidence for itself
                 votes = sum(s for s, _ in near)
                 scores.append(float(sum(s * toxic[i] for s, i in near) + PRIOR_VOTES * prior) / (votes + PRIOR_VOTES))
@@ -249,4 +279,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"doc_id": pa.array([None if i == NULL_ID else i for i in batch.column("_id").to_pylist()], pa.int64()),
                                               "score": pa.array(scores, pa.float64()), "evidence": pa.array(evidence, pa.list_(pa.int64()))})
 
-    return counts.select("_id", "terms", "times").mapInArrow(run, "doc_id long, score double, evidence array<bigint>")
+    scored = stored(keys.select("_id", "text").mapInArrow(run, "doc_id long, score double, evidence array<bigint>"), "scores")
+    learned.destroy()
+    shared.destroy()
+    return scored
