@@ -2,8 +2,8 @@
 
 Words are runs of ASCII letters and digits and of any characters beyond ASCII; A-Z count as a-z. A
 window is ``n`` consecutive words of an item; an item of fewer words is one window of its own. The
-hashes of all windows are broadcast, every position of every document is looked up in them, and the
-few positions that match are compared word by word.
+hashes of all windows are broadcast, and every position of every document is looked up in them. Texts with
+matches are split once more, and their matching positions compared word by word.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ MAX_BROADCAST_WINDOWS = 4_000_000
 
 def _folded(text: Column) -> Column:
     """A-Z lower-cased, all other letters as they are."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    ascii_only = F.octet_length(text) == F.char_length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def benchmark_windows(items: DataFrame, n: int) -> DataFrame:
@@ -38,25 +39,15 @@ def benchmark_windows(items: DataFrame, n: int) -> DataFrame:
 
 
 def _matches(docs: DataFrame, windows: DataFrame, length: int, small: bool) -> DataFrame:
-    """Positions of ``docs`` at which a window of ``length`` words begins, with the items that hold it.
-
-    The lookup folds case in all alphabets, which is quick and finds a superset; the comparison of the
-    matched words folds A-Z alone.
-    """
+    """Positions of ``docs`` whose next ``length`` words hash like a window: ``_id``, ``_hash``, ``at`` and ``length``."""
     window_hash = F.xxhash64(*[F.col("w")[i] for i in range(length)])
-    wanted = (windows.where(F.col("length") == length)
-              .select(F.split(F.lower("window"), " ").alias("w")).select(window_hash.alias("_window")).distinct())
+    wanted = windows.where(F.col("length") == length).select(F.split("window", " ").alias("w")).select(window_hash.alias("_window")).distinct()
     position_hash = F.xxhash64(*[F.col("w")[F.col("at") + i] for i in range(length)])
     # short texts have no positions; a filter on the words would make Spark split every text again
     positions = F.when(F.size("w") >= length, F.sequence(F.lit(0), F.size("w") - length))
-    scanned = (docs.select("_id", "_hash", "text", words(F.lower("text")).alias("w"))
-               .select("_id", "_hash", "text", "w", F.explode(positions).alias("at"))
-               .select("_id", "_hash", "text", "at", position_hash.alias("_window")))
-    found = scanned.join(F.broadcast(wanted) if small else wanted, "_window", "left_semi")
-    matched = _folded(F.array_join(F.slice(words(F.col("text")), F.col("at") + 1, length), " "))
-    # never null, or Spark would test it for null at every position before the lookup
-    exact = found.select("_id", "_hash", "at", F.lit(length).alias("length"), F.coalesce(matched, F.lit("")).alias("window"))
-    return exact.join(windows, ["length", "window"])
+    scanned = (docs.select("_id", "_hash", words(_folded(F.col("text"))).alias("w")).select("_id", "_hash", "w", F.explode(positions).alias("at"))
+               .select("_id", "_hash", "at", position_hash.alias("_window")))
+    return scanned.join(F.broadcast(wanted) if small else wanted, "_window", "left_semi").select("_id", "_hash", "at", F.lit(length).alias("length"))
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
@@ -70,21 +61,19 @@ def find_contamination(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFr
     sizes = {r["length"]: r["count"] for r in windows.groupBy("length").count().collect()}  # n rows at most
     small = sum(sizes.values()) <= MAX_BROADCAST_WINDOWS
     docs = keyed(docs)
-    hits = reduce(DataFrame.union, [_matches(docs, windows, k, small) for k in sorted(sizes) or [n]])
-    # sorted by their starts, ranges that overlap or touch grow the last span; others begin one
-    extend = lambda spans, x: F.when(
-        (F.size(spans) > 0) & (F.element_at(spans, -1)["last"] + 1 >= x["first"]),
-        F.concat(F.slice(spans, 1, F.size(spans) - 1),
-                 F.array(F.struct(F.element_at(spans, -1)["first"].alias("first"),
-                                  F.greatest(F.element_at(spans, -1)["last"], x["last"]).alias("last"))))
-    ).otherwise(F.concat(spans, F.array(x)))
-    none = F.expr("cast(array() as array<struct<first:int,last:int>>)")
-    return (hits.groupBy("_id", "_hash")
-            .agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"),
-                 F.array_sort(F.collect_set(F.struct(F.col("at").alias("first"),
-                                                     (F.col("at") + F.col("length") - 1).alias("last")))).alias("ranges"))
-            .select("_id", "_hash", "item_ids",
-                    F.aggregate("ranges", none, extend).alias("spans")))
+    likely = reduce(DataFrame.union, [_matches(docs, windows, k, small) for k in sorted(sizes) or [n]])
+    likely = stored(likely.groupBy("_id", "_hash").agg(F.collect_set(F.struct("at", "length")).alias("ranges")), "likely-passages")
+    # as the argument of a function, a text is split once for all its ranges
+    compared = F.transform(F.array(words(_folded(F.col("text")))), lambda w: F.transform(
+        "ranges", lambda r: F.struct(r["at"].alias("at"), r["length"].alias("length"), F.array_join(F.slice(w, r["at"] + 1, r["length"]), " ").alias("window"))))[0]
+    hits = docs.join(likely, ["_id", "_hash"]).dropDuplicates(["_id", "_hash"]).select("_id", "_hash", F.inline(compared)).join(windows, ["length", "window"])
+    covered = F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.col("length") - 1)))
+    # a span begins at each covered word whose neighbour isn't covered, and ends likewise
+    spans = F.transform(F.array(F.sort_array(F.array_distinct("covered"))), lambda w: F.arrays_zip(
+        F.filter(w, lambda x, i: (i == 0) | (F.get(w, i - 1) != x - 1)).alias("first"),
+        F.filter(w, lambda x, i: (i == F.size(w) - 1) | (F.get(w, i + 1) != x + 1)).alias("last")))[0]
+    return (hits.groupBy("_id", "_hash").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"), covered.alias("covered"))
+            .select("_id", "_hash", "item_ids", spans.cast("array<struct<first:int,last:int>>").alias("spans")))
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
