@@ -4,7 +4,8 @@ A page is read as a stream of parser events and written out as lines, one per bl
 the like are left out by what their elements are or are called; a name doesn't count if its element turns out to hold
 most of the page. Each line has a ratio of text to tags;
 smoothed over its neighbours, the ratios fall into two clusters, and the parts of the page that reach the
-upper one are its content. Such a part is kept whole, short lines included.
+upper one are its content. Such a part is kept whole, short lines included, and so is what belongs to it: the headline and intro
+before it, parts between two such parts, and further articles, unless they are mostly links.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ NAMES = frozenset("ad ads advert adverts advertisement advertising adsense spons
                   "signup login share sharing social related recommended recommendations comment comments disqus replies respond footer "
                   "masthead toolbar widget pagination pager search".split())
 ARTICLE = frozenset(("article", "main"))
+HEADLINES = frozenset(("h1", "h2"))
 CONTAINERS = frozenset(("div", "section", "table", "center"))
 WORD = re.compile(r"[^a-zA-Z0-9]+|(?<=[a-z])(?=[A-Z])")
 # A tag that the end of the page cuts off.
@@ -52,6 +54,8 @@ class Lines(HTMLParser):
         self.hidden = 0  # depth of the outermost element left out, or 0
         self.parts = [0]  # the part each open element is in
         self.articles: set[int] = set()
+        self.headed: set[int] = set()  # parts with a headline
+        self.linked: dict[int, int] = {}  # characters inside links by part
         self.lines: list[tuple[int, int, str]] = []
         self.text: list[str] = []
         self.tags = self.last_part = 0
@@ -113,6 +117,8 @@ class Lines(HTMLParser):
             if tag in ARTICLE:
                 self.articles.add(part)
         self.parts.append(part)
+        if tag in HEADLINES and not self.hidden:
+            self.headed.add(part)
         self.number += 1
         if self.never:
             return
@@ -154,6 +160,8 @@ class Lines(HTMLParser):
                 self.named[-1][3] += in_article
         if not self.hidden:
             self.text.append(data)
+            if "a" in self.open:
+                self.linked[self.parts[-1]] = self.linked.get(self.parts[-1], 0) + len(data.strip())
 
 
 def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -202,9 +210,23 @@ def main_text(html: str | None) -> str:
     ratios = smoothed(np.array([len(text) / (tags + 1) for _, tags, text in lines]))
     border = threshold(ratios)
     content = {part for (part, _, _), ratio in zip(lines, ratios.tolist()) if ratio >= border}
+    content |= _belonging(parser, lines, content)
     return " ".join(text for part, _, text in lines if part in content)
 
 
+def _belonging(parser: Lines, lines: list[tuple[int, int, str]], content: set[int]) -> set[int]:
+    """Parts that go with the content: its headline and what follows that, all between two of its parts, and further articles."""
+    sizes: dict[int, int] = {}
+    for part, _, text in lines:
+        sizes[part] = sizes.get(part, 0) + len(text)
+    order = [part for part in sizes if 2 * parser.linked.get(part, 0) <= sizes[part]]
+    if parser.articles.intersection(content):
+        return parser.articles.intersection(order)
+    first, last = min(content), max(content)
+    first = max((part for part in order if part <= first and part in parser.headed), default=first)
+    return {part for part in order if first <= part <= last}
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """One row per page: ``page_id``, ``url``, ``text`` and ``n_chars`` (its code points).
 

@@ -6,6 +6,7 @@ import random
 import re
 import string
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +101,22 @@ def test_contamination_equals_brute_force(spark):
     assert contamination_report(docs, bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_only_ascii_letters_are_folded(spark):
+    greek = [f"ΛΟΓΟΣ{c}Σ" for c in "ΑΒΓΔΕΖΗΘΙΚ"]  # lower-casing would turn a final sigma into another letter
+    docs = documents(spark, [(1, " ".join(greek)), (2, ". ".join(greek)), (3, " ".join(greek).lower())])
+    bench = spark.createDataFrame([(1, " ".join(greek))], "item_id long, text string")
+    assert {r["doc_id"]: r["n_hit"] for r in contamination_report(docs, bench).collect()} == {1: 10, 2: 10, 3: 0}
+
+
+def test_long_text_of_benchmark_passages(spark):
+    rng = random.Random(2)
+    items = [words(rng, 12) for _ in range(50)]
+    text = [w for _ in range(2_000) for w in rng.choice(items) + words(rng, 2, "xyz")]
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    row = contamination_report(documents(spark, [(1, " ".join(text))]), bench).first()
+    assert row["n_hit"] == 24_000 and len(row["spans"]) == 2_000 and len(row["item_ids"]) == 50
+
+
 def test_long_contaminated_text_keeps_all_other_words(spark):
     rng = random.Random(8)
     before, passage, after = words(rng, 20_000), words(rng, 15, "xyz"), words(rng, 10_000)
@@ -181,14 +198,43 @@ def test_html_wrappers_with_telling_names_keep_the_article(wrapper, tag):
     assert main_text(page) == text
 
 
+LONG = "A long enough passage about rivers and their banks, and about all that grows there in a year. " * 4
+
+
+def test_html_keeps_headline_intro_and_later_parts():
+    nav = "<div><ul><li><a href=a>Home</a><li><a href=b>News</a></ul></div>"
+    split = f"<body>{nav}<div><h1>The title</h1><p>An intro.</p></div><div><p>{LONG}</p></div></body>"
+    assert main_text(split) == f"The title An intro. {LONG.strip()}"
+    between = f"<body>{nav}<div><p>{LONG}</p></div><div><p>Yes.</p></div><div><p>{LONG}</p></div></body>"
+    assert main_text(between) == f"{LONG.strip()} Yes. {LONG.strip()}"
+    second = f"<body><article><h1>One</h1><p>{LONG}</p></article><article><p>A short second part.</p></article><article><a href=x>Another story</a></article></body>"
+    assert main_text(second) == f"One {LONG.strip()} A short second part."
+
+
+def test_html_of_odd_tables(spark):
+    rows = spark.createDataFrame([(1, "u", "<p>x"), (1, "u", "<p>x"), (2, "u", "<p>" + "word " * 400_000)], "page_id long, url string, html string")
+    assert sorted(r["n_chars"] for r in extract_text(rows).collect()) == [1, 1, 1_999_999] and extract_text(rows.limit(0)).count() == 0
+
+
 def test_nearest_examples_equal_brute_force():
-    rng = random.Random(3)
-    unit = lambda v: {t: w / sum(x * x for x in v.values()) ** 0.5 for t, w in v.items()}
-    vectors = [unit({rng.randrange(30): rng.random() + 0.1 for _ in range(5)}) for _ in range(500)]
-    index = BlockMaxIndex(vectors, 30)
-    for query in vectors[::50]:
-        scores = sorted((round(sum(w * v.get(t, 0) for t, w in query.items()), 5) for v in vectors), reverse=True)
-        assert [round(s, 5) for s, _ in index.nearest(query, 10)][:10] == pytest.approx(scores[:10], abs=2e-5)
+    rng = np.random.default_rng(3)
+
+    def vector(group):
+        terms = np.unique(np.concatenate([rng.integers(0, 40, 3), 40 + 100 * group + rng.integers(0, 100, 20)]))
+        weights = rng.random(len(terms)) + 0.1
+        return terms, (weights / np.linalg.norm(weights)).astype(np.float32)
+
+    vectors = [vector(i % 5) for i in range(1000)]
+    index, queries = BlockMaxIndex(vectors, 540), range(0, 1000, 50)
+    dense = np.zeros((1000, 540))
+    for i, (terms, weights) in enumerate(vectors):
+        dense[i, terms] = weights
+    nearest, opened = index.nearest([vectors[i] for i in queries], 10)
+    for i, found in zip(queries, nearest):
+        want = dense @ dense[i]
+        assert [s for s, _ in found[:10]] == pytest.approx(np.sort(want)[::-1][:10].tolist(), abs=2e-5)
+        assert all(want[j] == pytest.approx(s, abs=2e-5) for s, j in found)
+    assert opened < 0.5
 
 
 def test_toxicity_and_language_on_held_out_documents(spark, data_dir):
