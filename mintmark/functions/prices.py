@@ -21,21 +21,25 @@ USD = "decimal(20,2)"
 
 # A cleaned dollar amount: digits, optionally a dot and one or two decimals.
 _AMOUNT = r"^([0-9]+(?:\.[0-9]{1,2})?)$"
+# Digits and commas, a dot and digits.
+_WITH_DECIMALS = r"[0-9,]+\.[0-9]+"
 # Texts of the legacy loads' exclusion, matched anywhere in the price.
 SUBSTRING_EXCLUSIONS = ("0 ETH", "0 WETH", "EDC")
 
 
+def _stated_usd(price: Column, number: str) -> Column:
+    """What stands between ``($`` and ``)``; without such a bracket, the first ``number`` of a text that names USD."""
+    return (F.when(price.contains("($"), F.regexp_extract(price, r"\(\$([^)]*)\)", 1))
+            .when(price.contains("USD"), F.regexp_extract(price, number, 0)))
+
+
 def usd_text(price: Column) -> Column:
     """The USD amount of the default rule as plain text, '' when there is none.
 
     Padding around the price changes neither the markers nor what lies
     between them, so the text is read as it is.
     """
-    candidate = (
-        F.when(price.contains("($"), F.regexp_extract(price, r"\(\$([^)]*)\)", 1))
-        .when(price.contains("USD"), F.regexp_extract(price, r"[0-9,.]+", 0))
-    )
-    amount = F.regexp_extract(F.replace(candidate, F.lit(","), F.lit("")), _AMOUNT, 1)
+    amount = F.regexp_extract(F.replace(_stated_usd(price, "[0-9,.]+"), F.lit(","), F.lit("")), _AMOUNT, 1)
     return F.coalesce(amount, F.lit(""))
 
 
@@ -45,14 +49,9 @@ def usd_lenient(price: Column) -> Column:
 
 
 def usd_strict(price: Column) -> Column:
-    """USD amount by the legacy warehouse rule: decimals required, else null."""
-    bracketed = F.regexp_extract(price, r"\(\$([0-9,]+\.[0-9]+)\)", 1)
-    loose = F.regexp_extract(price, r"([0-9,]+\.[0-9]+)", 1)
-    candidate = (
-        F.when(price.contains("($"), bracketed)
-        .when(price.contains("USD"), loose)
-    )
-    return F.nullif(F.regexp_replace(candidate, ",", ""), F.lit("")).try_cast(USD)
+    """USD amount by the legacy warehouse rule, which reads only amounts with decimals; else null."""
+    stated = _stated_usd(price, _WITH_DECIMALS)
+    return F.when(stated.rlike(f"^{_WITH_DECIMALS}$"), F.replace(stated, F.lit(","), F.lit("")).try_cast(USD))
 
 
 def crypto_amount(price: Column) -> Column:

@@ -176,7 +176,7 @@ def build_fact(with_sellers: DataFrame, time_dim: DataFrame, addresses_dim: Data
                     F.col("price").cast("double").alias("price"), "transaction_hash"))
 
 
-def grow_dimensions(store, members: dict[str, DataFrame], columns: dict[str, tuple[str, str]]) -> None:
+def grow_dimensions(store, members: dict[str, DataFrame], columns: dict[str, tuple[str, str]]) -> DataFrame:
     """Insert-if-absent into several dimensions of a store with one numbering pass.
 
     ``members[table]`` holds candidate values in the table's value column and
@@ -184,7 +184,8 @@ def grow_dimensions(store, members: dict[str, DataFrame], columns: dict[str, tup
     (first rank, value) order). ``columns[table]`` is ``(id column, value
     column)``. New members of all tables are numbered together, grouped by
     table and starting after each table's largest id, then appended table by
-    table; existing ids never change.
+    table; existing ids never change. Returns how many members each step added
+    to each table: ``table_name``, ``rank`` and ``added``.
     """
     from mintmark.session import materialize
 
@@ -218,3 +219,4 @@ def grow_dimensions(store, members: dict[str, DataFrame], columns: dict[str, tup
         is_time = dict(store.read(table).dtypes)[value_col].startswith("timestamp")
         store.append(table, numbered.where(F.col("_dim") == table).select(
             F.col("_id").alias(id_col), F.col("_t" if is_time else "_s").alias(value_col)))
+    return numbered.groupBy(F.col("_dim").alias("table_name"), "rank").agg(F.count(F.lit(1)).alias("added"))

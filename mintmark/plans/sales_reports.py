@@ -120,7 +120,7 @@ SELECT interval::INT AS interval, rnk::INT AS rank, token_id::VARCHAR AS token_i
 
 
 def token_history(spark: SparkSession, root: str, token: int | str = HISTORY_TOKEN) -> DataFrame:
-    return A.token_history(sales(spark, root), int(token))
+    return A.token_history(sales(spark, root), token)
 
 
 TOKEN_HISTORY_SQL = f"""WITH {SALES_CTE}, {INTERVALS_CTE}
