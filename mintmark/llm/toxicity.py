@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import pickle
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from mintmark.llm.frames import NULL_ID, SEPARATORS, keyed, stored
 
 # Labelled documents to learn from, chosen by a hash.
-MAX_EXAMPLES = 3_000
+MAX_EXAMPLES = 2_000
 NEIGHBOURS, BLOCK = 10, 8
 # Terms that more than one in so many examples have are bounded by blocks.
 COMMON = 16
@@ -90,7 +91,7 @@ class Terms:
         found = self._found(words)
         times = np.repeat(np.fromiter(words.values(), np.int32, len(words)), np.fromiter(map(len, found), np.int32, len(found)))
         numbers, place = np.unique(np.fromiter(chain.from_iterable(found), np.int32), return_inverse=True)
-        return numbers, np.bincount(place, times, len(numbers))
+        return numbers, np.bincount(place, times, len(numbers)).astype(np.float32)
 
 
 class BlockMaxIndex:
@@ -200,19 +201,20 @@ def _model(shared: Broadcast):
     """What was learned, unpacked once per worker."""
     value = shared.value
     if "model" not in value:
-        value["model"] = pickle.loads(value["packed"])
+        value["model"] = pickle.loads(zlib.decompress(value["packed"]))
     return value["model"]
 
 
 def _packed(rows: DataFrame, learn) -> Broadcast:
     """What ``learn`` makes of all batches of a small table; one task runs it, and the driver only passes it on."""
+    packed = lambda batches: zlib.compress(pickle.dumps(learn(batches)), 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pydict({"packed": pa.array([pickle.dumps(learn(batches))], pa.binary())})
+        yield pa.RecordBatch.from_pydict({"packed": pa.array([packed(batches)], pa.binary())})
 
-    packed = rows.coalesce(1).mapInArrow(run, "packed binary").first()
+    row = rows.coalesce(1).mapInArrow(run, "packed binary").first()
     # an empty table has no task
-    return rows.sparkSession.sparkContext.broadcast({"packed": bytes(packed[0]) if packed else pickle.dumps(learn(iter(())))})
+    return rows.sparkSession.sparkContext.broadcast({"packed": bytes(row[0]) if row else packed(iter(()))})
 
 
 def _learned(batches: Iterator[pa.RecordBatch]):
