@@ -43,3 +43,14 @@ def ntz_text(ts: Column) -> Column:
     the session zone and shift times that fall into a daylight-saving gap.
     """
     return F.substring(ts.cast("string"), 1, 19)
+
+
+def quote_json_numbers(text: Column) -> Column:
+    """JSON text with its numbers turned into strings, so that parsing keeps ``1.50`` and ``1e3`` as they are written.
+
+    Strings are matched along with numbers, to leave digits inside them alone. The mark can't stand in valid JSON.
+    """
+    mark = "\x01"
+    tokens = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
+    marked = F.regexp_replace(text, tokens, f"$1{mark}$2{mark}")
+    return F.replace(F.replace(marked, F.lit(mark * 2), F.lit("")), F.lit(mark), F.lit('"'))

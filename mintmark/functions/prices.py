@@ -60,6 +60,12 @@ def crypto_amount(price: Column) -> Column:
     return F.nullif(F.regexp_replace(number, ",", ""), F.lit("")).try_cast("decimal(38,18)")
 
 
+def quoted_ether(price: Column) -> Column:
+    """The amount of a price that starts with a number and ``ETH`` or ``WETH`` after one space; null for other prices."""
+    number = F.regexp_extract(price, r"^\s*([0-9,]*\.?[0-9]+) W?ETH", 1)
+    return F.replace(number, F.lit(","), F.lit("")).try_cast("double")
+
+
 # A zero amount: digits that are all zeros, with or without zero decimals.
 _ZERO = r"^0+(\.0*)?$"
 
