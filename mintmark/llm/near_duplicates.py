@@ -150,9 +150,12 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 85) -> DataFrame
         roots = components(roots.toDF("a", "b").union(links))
     meeting = stored(at.join(centres.select("bucket"), "bucket"), "meeting")
     lonely = stored(_lonely(sets, meeting.select("node").distinct()), "lonely")
-    side = meeting.join(placed.drop("typical").join(lonely, "node"), "node")
-    rest = (side.alias("x").join(side.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root")) & _likely(percent))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    buckets = meeting.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    side = meeting.join(placed.drop("typical").join(lonely, "node").join(buckets, "node"), "node")
+    # two sets that share many buckets meet in the smallest one only
+    first = F.col("x.bucket") == F.array_min(F.array_intersect("x.buckets", "y.buckets"))
+    rest = (side.alias("x").join(side.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root")) & _likely(percent) & first)
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
             .join(tried, ["a", "b"], "left_anti"))
     links = stored(_verified(rest, sets, percent), "links")
     if links.take(1):
