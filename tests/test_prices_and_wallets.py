@@ -8,11 +8,13 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import compare
 from mintmark.operators.price_levels import ether_volume_by_day, repeat_sales_index, trait_prices
+from mintmark.operators.valuations import token_valuations
 from mintmark.operators.wallets import year_statements
-from mintmark.plans import collection_reports
+from mintmark.plans import collection_reports, inputs
 from mintmark.sources.token_metadata import latest_token_traits
 
 SALES = "transaction_hash string, sold_at timestamp_ntz, action string, price decimal(20,2), marketplace string, buyer string, token_id bigint"
@@ -101,3 +103,28 @@ def test_statements_carry_holdings_over_quiet_years(spark):
         ("B", 2023, 0, 2, 45.0, 1, 20.0, -5.0, 1, 20.0),
         ("C", 2021, 0, 1, 4.0, 1, 1.0, -3.0, 0, 0.0),
     ]
+
+
+def test_valuations_beat_one_price_for_all_tokens(spark, data_dir):
+    root, as_of = os.path.join(data_dir, "sf0.01"), "2024-06-01 00:00:00"
+    values = collection_reports.token_valuations(spark, root, as_of)
+    assert values.where("estimated_price > 0").select("token_id").distinct().count() == values.count() == 10_000
+    sales = inputs.sales(spark, root).withColumn("log", F.log(F.col("price").cast("double")))
+    since, before = sales.where(f"sold_at >= timestamp_ntz'{as_of}'"), sales.where(f"sold_at < timestamp_ntz'{as_of}'")
+    assert values.agg(F.sum("sales_seen")).first()[0] == before.where("token_id between 0 and 9999").count()
+    flat = before.where(f"sold_at >= timestamp_ntz'{as_of}' - interval 90 days").agg(F.avg("log")).first()[0]
+    n, error, flat_error = since.join(values, "token_id").agg(
+        F.count("log"), F.avg(F.pow(F.col("log") - F.log("estimated_price"), 2)), F.avg(F.pow(F.col("log") - flat, 2))).first()
+    assert n >= 500 and error < flat_error
+
+
+def test_valuations_use_nothing_later(spark):
+    past = [(1, "2024-01-01", "0xa", 100), (1, "2024-01-20", "0xb", 400), (2, "2024-01-20", "0xb", 50)]
+    reply = lambda token, day, rank: (token, dt.datetime(2024, 1, day), str(token), None, rank)
+    replies = lambda rows: spark.createDataFrame(rows, "response_id bigint, fetched_at timestamp_ntz, token_id string, image_url string, rarity_rank int")
+    value = lambda rows, known, as_of="2024-02-01": {r["token_id"]: (r["sales_seen"], round(r["estimated_price"], 6)) for r in token_valuations(sales_of(spark, rows), replies(known), as_of).collect()}
+    known = [reply(1, 2, 10), reply(3, 2, 12), reply(2, 2, 9000)]
+    now = value(past, known)
+    assert now == value(past + [(2, "2024-02-01", "0xc", 9999)], known + [(9, dt.datetime(2024, 2, 1), "2", None, 1)])
+    assert now[1][0] == 2 and now[3][0] == 0 and now[1][1] > now[3][1] > now[4][1] > now[2][1]
+    assert value(past, known, "2023-01-01") == {}
