@@ -81,9 +81,9 @@ class Terms:
         known = self.words
         return [known[word] if word in known else known.setdefault(word, self._numbers(word) if word else []) for word in words]
 
-    def distinct(self, text: str | None) -> np.ndarray:
-        """The numbers of a text's terms."""
-        return np.unique(np.fromiter(chain.from_iterable(self._found(set(_separators.split((text or "").lower())))), np.int32))
+    def numbers(self, text: str | None) -> np.ndarray:
+        """The numbers of a text's terms, in any order; those that several words share repeat."""
+        return np.fromiter(chain.from_iterable(self._found(set(_separators.split((text or "").lower())))), np.int32)
 
     def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of a text's terms in order, and how often each occurs."""
@@ -248,7 +248,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         total = np.zeros(len(terms.listed) + 1, np.int64)  # the last is the number of documents
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                total[terms.distinct(text)] += 1
+                total[terms.numbers(text)] += 1  # numpy adds once where numbers repeat
             total[-1] += len(batch)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"number": pa.array(used, pa.int64()), "n": pa.array(total[used], pa.int64())})
