@@ -138,6 +138,16 @@ def test_visible_predecessor_matches_brute_force(spark):
         assert got[(h, r)] == want, (h, r)
 
 
+def test_visible_predecessor_copies_no_event_that_landed_in_order(spark):
+    # sales made up for the test: each lands after the one before it
+    rows = [(i % 3, T("2024-03-01 00:00:00") + dt.timedelta(hours=7 * i), f"b{i}", f"h{i:03d}", i // 2) for i in range(60)]
+    sales = spark.createDataFrame(rows, "token_id long, sold_at timestamp_ntz, buyer string, transaction_hash string, rank long")
+    found = visible_predecessor(sales, sales, "rank", "rank")
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["transaction_hash"]: r["prev"] and r["prev"]["buyer"] for r in found.collect()} == {
+        f"h{i:03d}": f"b{i - 3}" if i > 2 else None for i in range(60)}
+
+
 def test_number_rows_equals_row_number(spark):
     df = spark.range(0, 2000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7919 % 2003).alias("v"))
     ours = number_rows(df, [F.col("v").desc()], "n", group=["g"], start=10, partitions=5)
