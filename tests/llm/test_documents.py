@@ -101,6 +101,27 @@ def test_contamination_equals_brute_force(spark):
     assert contamination_report(docs, bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_contamination_report_shuffles_no_texts(spark, capsys):
+    docs, bench = documents(spark, [(1, "one two three"), (2, "four")]), spark.createDataFrame([(1, "two three")], "item_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = contamination_report(docs, bench)
+        report.explain("formatted")
+        assert {r["doc_id"]: r["n_hit"] for r in report.collect()} == {1: 2, 2: 0}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
+def test_contamination_with_too_many_windows_to_broadcast(spark, monkeypatch):
+    docs = documents(spark, [(1, "zero one two three"), (2, "four"), (3, None)])
+    bench = spark.createDataFrame([(1, "One two"), (2, "four"), (3, "two one")], "item_id long, text string")
+    monkeypatch.setattr("mintmark.llm.decontaminate.MAX_BROADCAST_WINDOWS", 0)
+    assert {r["doc_id"]: (r["n_hit"], r["item_ids"]) for r in contamination_report(docs, bench).collect()} == {1: (2, ["1"]), 2: (1, ["2"]), 3: (0, None)}
+
+
 def test_only_ascii_letters_are_folded(spark):
     greek = [f"ΛΟΓΟΣ{c}Σ" for c in "ΑΒΓΔΕΖΗΘΙΚ"]  # lower-casing would turn a final sigma into another letter
     docs = documents(spark, [(1, " ".join(greek)), (2, ". ".join(greek)), (3, " ".join(greek).lower())])
