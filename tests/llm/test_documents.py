@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from mintmark.llm.decontaminate import contamination_report, remove_contamination
 from mintmark.llm.fingerprints import decoded, fingerprint, fingerprint_documents, likeness
+from mintmark.llm.frames import SEPARATORS
 from mintmark.llm.html_text import extract_text, main_text
 from mintmark.llm.language_id import identify_languages
 from mintmark.llm.licenses import TEMPLATES, scan_licenses
 from mintmark.llm.line_dedup import dedup_lines
 from mintmark.llm.mixture import mix
 from mintmark.llm.ngram_join import similar_documents
-from mintmark.llm.toxicity import BlockMaxIndex, score_toxicity, terms_of
+from mintmark.llm.toxicity import BlockMaxIndex, score_toxicity, terms_of, words_of
 from mintmark.llm.warc import page_id_of, read_warc, records, write_warc
 
 ODD = [(90, None), (91, ""), (92, "  \n "), (None, "no id here at all"), (93, "same row"), (93, "same row")]
@@ -281,6 +282,12 @@ def test_toxic_documents_are_found_in_every_language(spark, data_dir):
     assert len(rows) == 4 and all(r["recall"] >= 0.85 and r["false"] <= 0.05 and r["evidence"] > 0 for r in rows), rows
 
 
+def test_toxicity_splits_words_at_ascii_separators_only():
+    text = "Éa-b\tC\u00a0d\u2003e,\n\x7ff \U0001F600G \u0130x"
+    assert [w for w in words_of(text) if w] == [w for w in re.split(SEPARATORS, text.lower()) if w]
+    assert [w for w in words_of("A.b") if w] == ["a", "b"] and not any(words_of(None))
+
+
 def test_terms_of_scripts_without_spaces():
     assert "\u574f\u4eba" in terms_of("\u4f60\u662f\u4e00\u4e2a\u574f\u4eba") and terms_of("words") == ["words", "wor-", "word-"]
 
