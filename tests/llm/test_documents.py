@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mintmark.llm import graph
 from mintmark.llm.decontaminate import contamination_report, remove_contamination
 from mintmark.llm.fingerprints import decoded, fingerprint, fingerprint_documents, likeness
 from mintmark.llm.frames import SEPARATORS
@@ -64,6 +65,22 @@ def test_similar_documents_equal_brute_force(spark):
     assert len({r for _, r in got.values()}) < len(got) - 20
 
 
+def test_components_end_with_the_round_that_finds_them(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(graph, "stored", lambda df, purpose, stored=graph.stored: rounds.append(purpose) or stored(df, purpose))
+    stars = [(1, 5), (5, 1), (1, 6), (7, 1), (2, 8), (9, 2), (3, 3)]
+    found = lambda edges: sorted(map(tuple, graph.components(spark.createDataFrame(edges, "a long, b long")).collect()))
+    assert found(stars) == [(1, 1), (2, 2), (5, 1), (6, 1), (7, 1), (8, 2), (9, 2)] and len(rounds) == 1
+    rng = random.Random(3)
+    edges = [(i, i + 1) for i in range(100, 140)] + [(rng.randrange(90), rng.randrange(90)) for _ in range(60)]
+    root = {i: i for edge in edges if edge[0] != edge[1] for i in edge}
+    for _ in root:
+        for a, b in edges:
+            if a != b:
+                root[a] = root[b] = min(root[a], root[b])
+    assert found(edges) == sorted(root.items())
+
+
 def test_line_runs(spark):
     run = "\n".join(" ".join(f"{c}{i}" for i in range(20)) for c in "abc")
     rows = [(1, f"first\n{run}\nlast"), (2, f"second\n{run}\nmore"), (3, run.split("\n")[0]), (4, "\n".join(["k k"] * 60)), *ODD]
